@@ -36,33 +36,43 @@ def headline_with_c12(observations: DataFrame) -> DataFrame:
 
 
 def headline_kpis(observations: DataFrame) -> DataFrame:
-    """One indicator-card row per panel with headline rows."""
-    hl = headline_with_c12(observations).withColumn("_n", newest_first()).withColumn(
-        "_last_year", F.year(F.max("period").over(Window.partitionBy("panel_id")))
+    """One indicator-card row per panel with headline rows.
+
+    Headline and diffusion rows are read in one pass and reduced by one aggregate per panel.
+    """
+    rows = observations.where(F.col("family").isin(HEADLINE, DIFFUSION)).select(
+        "panel_id", "series_id", "family", "period", "value",
+        F.when(F.col("family") == HEADLINE, trailing_compound("value", 12)).alias("c12"),
+        newest_first().alias("_n"),
     )
+    is_h = F.col("family") == HEADLINE
+    is_d = F.col("family") == DIFFUSION
+    h_last_year = F.year(F.max(F.when(is_h, F.col("period"))).over(Window.partitionBy("panel_id")))
+    rows = rows.withColumn("_last_year", h_last_year)
+
+    def pick(cond, col):
+        return F.max(F.when(cond, F.col(col)))
+
     first, second = F.col("_n") == 1, F.col("_n") == 2
-    cards = hl.groupBy("panel_id").agg(
-        F.max("period").alias("period"),
-        F.max(F.when(first, F.col("value"))).alias("rate"),
-        F.max(F.when(second, F.col("value"))).alias("prev_rate"),
-        F.max(F.when(first, F.col("c12"))).alias("c12"),
-        F.max(F.when(second, F.col("c12"))).alias("prev_c12"),
+    cards = rows.groupBy("panel_id").agg(
+        pick(is_h, "period").alias("period"),
+        pick(is_h & first, "value").alias("rate"),
+        pick(is_h & second, "value").alias("prev_rate"),
+        pick(is_h & first, "c12").alias("c12"),
+        pick(is_h & second, "c12").alias("prev_c12"),
         compounded(
-            F.product(F.when(F.year("period") == F.col("_last_year"), growth("value")))
+            F.product(F.when(is_h & (F.year("period") == F.col("_last_year")), growth("value")))
         ).alias("cyear"),
-        F.first("_last_year").alias("cyear_year"),
-    )
-    dd = family_rows(observations, DIFFUSION).withColumn("_n", newest_first())
-    diffusion = dd.groupBy("panel_id").agg(
-        F.max(F.when(F.col("_n") == 1, F.col("value"))).alias("diffusion"),
-        F.max("period").alias("diffusion_period"),
-        F.max(F.when(F.col("_n") == 2, F.col("value"))).alias("_prev_diffusion"),
-    )
-    both = cards.join(diffusion, "panel_id", "left")
+        F.max("_last_year").alias("cyear_year"),
+        pick(is_d & first, "value").alias("diffusion"),
+        pick(is_d, "period").alias("diffusion_period"),
+        pick(is_d & second, "value").alias("_prev_diffusion"),
+        F.count_if(is_h).alias("_n_headline"),
+    ).where(F.col("_n_headline") > 0)
     rate_change = F.col("rate") - F.col("prev_rate")
     c12_change = F.col("c12") - F.col("prev_c12")
     diffusion_change = F.coalesce(F.col("diffusion") - F.col("_prev_diffusion"), F.lit(0.0))
-    return both.select(
+    return cards.select(
         "panel_id",
         "period",
         "rate",
@@ -79,9 +89,7 @@ def headline_kpis(observations: DataFrame) -> DataFrame:
         F.col("cyear_year").cast("int").alias("cyear_year"),
         "diffusion",
         "diffusion_period",
-        F.when(F.col("diffusion").isNotNull(), diffusion_change)
-        .otherwise(F.lit(0.0))
-        .alias("diffusion_change"),
+        diffusion_change.alias("diffusion_change"),
         direction(diffusion_change).alias("diffusion_direction"),
     )
 

@@ -31,13 +31,6 @@ CUBE_COLUMNS = (
 )
 
 
-def cube_variables(body):
-    """Parsed variables of a body, or null when it is not a JSON array of objects."""
-    parsed = F.from_json(body, CUBE_PAYLOAD_SCHEMA)
-    ok = body.rlike(JSON_ARRAY_TEXT) & parsed.isNotNull() & ~F.exists(parsed, lambda v: v.isNull())
-    return F.when(ok, parsed)
-
-
 def _categories_of_result(result):
     """(category id, name, series) of a result's first classification, in payload order."""
     categories = F.map_entries(F.get(result["classificacoes"], 0)["categoria"])
@@ -52,8 +45,19 @@ def _categories_of_result(result):
 
 
 def flatten_cube_bodies(fetches: DataFrame, *keep: str) -> DataFrame:
-    """Long cube rows with the raw cell text kept as ``value_text``."""
-    variables = fetches.select(*keep, F.explode(cube_variables(F.col("body"))).alias("v"))
+    """Long cube rows with the raw cell text kept as ``value_text``.
+
+    The body is parsed once in its own projection; the outer generator and the filter after it
+    keep the optimizer from pushing a second parse below that projection.
+    """
+    parsed = fetches.select(
+        *keep, "body", F.from_json(F.col("body"), CUBE_PAYLOAD_SCHEMA).alias("_parsed")
+    )
+    p = F.col("_parsed")
+    ok = F.col("body").rlike(JSON_ARRAY_TEXT) & p.isNotNull() & ~F.exists(p, lambda v: v.isNull())
+    variables = parsed.select(*keep, F.explode_outer(F.when(ok, p)).alias("v")).where(
+        F.col("v").isNotNull()
+    )
     pairs = variables.select(
         *keep,
         F.col("v.id").alias("variable_id"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import utc_month
 from pricelens.sources.fetches import dedupe_fetches
-from pricelens.sources.series_feed import parse_fetch_bodies
+from pricelens.sources.series_feed import explode_kept, parse_fetch_bodies
 
 SOURCE = ("panel_id", "code")
 
@@ -56,30 +56,26 @@ def out_of_order_fetches(fetches: DataFrame) -> DataFrame:
 def series_revisions(fetches: DataFrame) -> DataFrame:
     """Months whose value changed between consecutive usable fetches of one source.
 
-    The chain of usable fetches is built on narrow key rows; each fetch is then joined once to
-    its predecessor by fetch id and the two bodies are compared row-locally as period maps.
+    Usable fetches of a source are numbered in (fetched_at, fetch_id) order; a month is a
+    revision when its previous row, in the same source and month, comes from the fetch numbered
+    one less and holds another value. Both windows are keyed by the source, so one shuffle of
+    the typed rows serves both and bodies are parsed once.
     """
-    usable = (
-        parse_fetch_bodies(dedupe_fetches(fetches))
-        .where(F.col("reason").isNull())
-        .select("fetch_id", *SOURCE, "fetched_at", "kept")
+    rows = explode_kept(
+        parse_fetch_bodies(dedupe_fetches(fetches)), "fetch_id", *SOURCE, "fetched_at"
     )
-    chain = usable.select(
-        "fetch_id",
-        F.lag("fetch_id").over(
-            Window.partitionBy(*SOURCE).orderBy("fetched_at", "fetch_id")
-        ).alias("prev_fetch_id"),
-    ).where(F.col("prev_fetch_id").isNotNull())
-    previous = usable.select(
-        F.col("fetch_id").alias("prev_fetch_id"),
-        F.map_from_entries(F.col("kept")).alias("prev_values"),
+    numbered = rows.withColumn(
+        "_n", F.dense_rank().over(Window.partitionBy(*SOURCE).orderBy("fetched_at", "fetch_id"))
     )
-    pairs = usable.join(chain, "fetch_id").join(previous, "prev_fetch_id")
-    rows = pairs.select(
-        *SOURCE, "fetch_id", "fetched_at", "prev_fetch_id", "prev_values", F.inline("kept")
-    ).withColumn("old_value", F.col("prev_values")[F.col("period")])
-    return rows.where(
-        F.col("old_value").isNotNull() & (F.col("old_value") != F.col("value"))
+    month = Window.partitionBy(*SOURCE, "period").orderBy("_n")
+    paired = numbered.select(
+        *SOURCE, "period", "fetch_id", "fetched_at", "value", "_n",
+        F.lag("_n").over(month).alias("_prev_n"),
+        F.lag("fetch_id").over(month).alias("prev_fetch_id"),
+        F.lag("value").over(month).alias("old_value"),
+    )
+    return paired.where(
+        (F.col("_prev_n") == F.col("_n") - 1) & (F.col("old_value") != F.col("value"))
     ).select(
         *SOURCE, "period", "fetch_id", "fetched_at", "prev_fetch_id", "old_value",
         F.col("value").alias("new_value"),

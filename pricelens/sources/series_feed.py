@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_decimal, parse_month
@@ -29,15 +29,13 @@ FAILED, BAD_DATE, DUPLICATE_MONTH, EMPTY = "failed", "bad_date", "duplicate_mont
 OBSERVATION_COLUMNS = ("panel_id", "series_id", "family", "code", "period", "value")
 
 
-def body_entries(body: Column) -> Column:
-    """Parsed entries of a body, or null when it is not a JSON array of objects."""
-    parsed = F.from_json(body, SERIES_PAYLOAD_SCHEMA)
-    is_array_of_objects = (
-        body.rlike(JSON_ARRAY_TEXT)
-        & parsed.isNotNull()
-        & ~F.exists(parsed, lambda e: e.isNull())
-    )
-    return F.when(is_array_of_objects, parsed)
+def with_entries(fetches: DataFrame) -> DataFrame:
+    """Add ``entries``: each body is parsed once, in its own projection, which the optimizer
+    keeps apart because the parse is expensive and used several times downstream."""
+    parsed = fetches.withColumn("_parsed", F.from_json(F.col("body"), SERIES_PAYLOAD_SCHEMA))
+    p = F.col("_parsed")
+    ok = F.col("body").rlike(JSON_ARRAY_TEXT) & p.isNotNull() & ~F.exists(p, lambda e: e.isNull())
+    return parsed.withColumn("entries", F.when(ok, p)).drop("_parsed")
 
 
 def parse_fetch_bodies(fetches: DataFrame) -> DataFrame:
@@ -45,40 +43,43 @@ def parse_fetch_bodies(fetches: DataFrame) -> DataFrame:
 
     ``reason`` is null for a usable fetch, else one of failed, bad_date, duplicate_month, empty.
     """
-    with_entries = fetches.withColumn("entries", body_entries(F.col("body")))
-    e = F.col("entries")
-    typed = F.transform(
-        e,
-        lambda x: F.struct(
-            parse_month(x["data"]).alias("period"), parse_decimal(x["valor"]).alias("value")
+    typed = with_entries(fetches).withColumn(
+        "_typed",
+        F.transform(
+            "entries",
+            lambda x: F.struct(
+                parse_month(x["data"]).alias("period"), parse_decimal(x["valor"]).alias("value")
+            ),
         ),
     )
-    kept = F.filter(typed, lambda x: x["value"].isNotNull())
-    bad_date = F.exists(typed, lambda x: x["period"].isNull())
-    repeated_month = F.size(F.array_distinct(F.transform(kept, lambda x: x["period"]))) < F.size(
-        kept
-    )
+    e, t = F.col("entries"), F.col("_typed")
+    with_kept = typed.withColumn("kept", F.filter(t, lambda x: x["value"].isNotNull()))
+    kept = F.col("kept")
+    bad_date = F.exists(t, lambda x: x["period"].isNull())
+    repeated_month = F.size(F.array_distinct(F.transform(kept, lambda x: x["period"]))) < F.size(kept)
     reason = (
         F.when(e.isNull(), F.lit(FAILED))
         .when(bad_date, F.lit(BAD_DATE))
         .when(repeated_month, F.lit(DUPLICATE_MONTH))
         .when(F.size(kept) == 0, F.lit(EMPTY))
     )
-    return (
-        with_entries.withColumn("kept", kept)
-        .withColumn("reason", reason)
-        .withColumn(
-            "n_dropped",
-            F.when(e.isNull(), F.lit(0)).otherwise(F.size(e) - F.size(F.col("kept"))).cast("long"),
-        )
+    n_dropped = F.when(e.isNull(), F.lit(0)).otherwise(F.size(e) - F.size(kept)).cast("long")
+    return with_kept.select(
+        *[c for c in with_kept.columns if c != "_typed"],
+        reason.alias("reason"),
+        n_dropped.alias("n_dropped"),
     )
 
 
 def explode_kept(parsed: DataFrame, *keep: str) -> DataFrame:
-    """One row per kept entry of each usable fetch."""
-    return parsed.where(F.col("reason").isNull()).select(
-        *keep, F.inline("kept")
-    )
+    """One row per kept entry of each usable fetch.
+
+    The usable test sits inside an outer generator and the empty rows are dropped after it: a
+    filter there cannot be pushed below the parsing projection, which would parse every body
+    again (a plain generator makes the optimizer infer such a filter).
+    """
+    usable = F.when(F.col("reason").isNull(), F.col("kept"))
+    return parsed.select(*keep, F.inline_outer(usable)).where(F.col("value").isNotNull())
 
 
 def parse_series_payloads(fetches: DataFrame) -> DataFrame:
@@ -202,7 +203,7 @@ def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFra
 
 def date_text_counts(fetches: DataFrame) -> DataFrame:
     """Every distinct date text of array bodies with its month and number of entries."""
-    entries = dedupe_fetches(fetches).select(F.explode(body_entries(F.col("body"))).alias("e"))
+    entries = with_entries(dedupe_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
     return (
         entries.where(F.col("e.data").isNotNull())
         .groupBy(F.col("e.data").alias("data_text"))
@@ -213,9 +214,9 @@ def date_text_counts(fetches: DataFrame) -> DataFrame:
 
 def value_text_counts(fetches: DataFrame) -> DataFrame:
     """Every distinct value text of array bodies (null included) with its number."""
-    entries = dedupe_fetches(fetches).select(F.explode(body_entries(F.col("body"))).alias("e"))
+    entries = with_entries(dedupe_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
     return (
-        entries.groupBy(F.col("e.valor").alias("valor_text"))
+        entries.where(F.col("e").isNotNull()).groupBy(F.col("e.valor").alias("valor_text"))
         .agg(F.count(F.lit(1)).alias("n_entries"))
         .select("valor_text", parse_decimal("valor_text").alias("value"), "n_entries")
     )
