@@ -149,8 +149,7 @@ def current_basket(spark, root):
 
 
 def basket_total(spark, root):
-    cube = _cube(spark, root)
-    return bk.basket_total(cube, bk.current_basket(cube))
+    return bk.basket_total(_cube(spark, root))
 
 
 def top_contributions(spark, root):
@@ -167,8 +166,7 @@ def basket_reconciliation(spark, root):
 
 def cube_status(spark, root):
     fetches = read_cube_fetches(spark, root)
-    cube = cf.current_cube(fetches)
-    return bk.cube_status(cf.cube_heads(fetches), cube, bk.current_basket(cube))
+    return bk.cube_status(cf.cube_heads(fetches), cf.current_cube(fetches))
 
 
 # Per-series operators -----------------------------------------------------------------------

@@ -28,20 +28,17 @@ RANKING_COLUMNS = (
 )
 
 
-def pair_rate_weight(cube: DataFrame) -> DataFrame:
-    """Rate and weight rows of each (panel, period) paired on the exact category name.
+def _name_groups(cube: DataFrame) -> DataFrame:
+    """One row per (panel, period, exact name) with its pairs of rate and weight rows.
 
-    A name found k times as rate and j times as weight gives k x j pairs; nulls are kept. The
-    pairs of a name are built row-locally from the two short lists of that name.
+    A name found k times as rate and j times as weight gives k x j pairs, built row-locally
+    from the two short lists of that name; names on one side only get an empty list.
     """
     var = F.col("variable_id")
+    side = F.struct(F.col("value").alias("v"), F.col("source_pos").alias("p"))
     grouped = cube.groupBy("panel_id", "period", "category_name").agg(
-        F.collect_list(
-            F.when(var == RATE_VARIABLE, F.struct(F.col("value").alias("v"), F.col("source_pos").alias("p")))
-        ).alias("_rates"),
-        F.collect_list(
-            F.when(var == WEIGHT_VARIABLE, F.struct(F.col("value").alias("v"), F.col("source_pos").alias("p")))
-        ).alias("_weights"),
+        F.collect_list(F.when(var == RATE_VARIABLE, side)).alias("_rates"),
+        F.collect_list(F.when(var == WEIGHT_VARIABLE, side)).alias("_weights"),
     )
     pairs = F.flatten(
         F.transform(
@@ -55,7 +52,13 @@ def pair_rate_weight(cube: DataFrame) -> DataFrame:
             ),
         )
     )
-    return grouped.select("panel_id", "period", "category_name", F.inline(pairs))
+    return grouped.select("panel_id", "period", "category_name", pairs.alias("_pairs"))
+
+
+def pair_rate_weight(cube: DataFrame) -> DataFrame:
+    """Rate and weight rows of each (panel, period) paired on the exact category name; pairs
+    with a null side are kept."""
+    return _name_groups(cube).select("panel_id", "period", "category_name", F.inline("_pairs"))
 
 
 def basket_from_pairs(pairs: DataFrame) -> DataFrame:
@@ -92,6 +95,35 @@ def current_basket(cube: DataFrame) -> DataFrame:
     return basket_from_pairs(pair_rate_weight(with_latest_period(cube)))
 
 
+def basket_summary(cube: DataFrame) -> DataFrame:
+    """Per panel with cube rows: latest period, basket size, all-items rows and subitem sums.
+
+    Computed in one pass over the latest period's name groups; an outer generator keeps a row
+    for names without a complete pair, so panels with an empty basket are still present.
+    """
+    groups = _name_groups(with_latest_period(cube))
+    pairs = groups.select("panel_id", "period", "category_name", F.inline_outer("_pairs"))
+    valid = F.col("rate").isNotNull() & F.col("weight").isNotNull()
+    rows = pairs.select(
+        "panel_id", "period", valid.alias("_valid"),
+        hierarchy_level("category_name").alias("level"),
+        (F.col("weight") / F.lit(100.0) * F.col("rate")).alias("contribution"),
+        F.col("rate_pos").alias("source_pos"), "weight_pos",
+    )
+    is_total = F.col("_valid") & (F.col("level") == "total")
+    is_subitem = F.col("_valid") & (F.col("level") == "subitem")
+    return rows.groupBy("panel_id").agg(
+        F.max("period").alias("period"),
+        F.count_if("_valid").alias("n_pairs"),
+        F.count_if(is_total).alias("n_total"),
+        _total_row_contribution(is_total).alias("total_row"),
+        F.count_if(is_subitem).alias("n_subitems"),
+        F.coalesce(F.sum(F.when(is_subitem, F.col("contribution"))), F.lit(0.0)).alias(
+            "subitem_sum"
+        ),
+    )
+
+
 def latest_cube_period(cube: DataFrame) -> DataFrame:
     """Per panel: latest period, its rows, its non-null values, and whether it holds placeholders only."""
     latest = with_latest_period(cube)
@@ -109,27 +141,18 @@ def _total_row_contribution(is_total):
     )
 
 
-def basket_total(cube: DataFrame, basket: DataFrame) -> DataFrame:
+def basket_total(cube: DataFrame) -> DataFrame:
     """Reconstructed all-items contribution of each panel's latest period: the published total row
     when there is one, else the sum of subitems (0 when none)."""
-    latest = cube.groupBy("panel_id").agg(F.max("period").alias("period"))
-    level = F.col("level")
-    sums = basket.groupBy("panel_id").agg(
-        F.count_if(level == "total").alias("_n_total"),
-        _total_row_contribution(level == "total").alias("_total_row"),
-        F.count_if(level == "subitem").alias("n_subitems"),
-        F.sum(F.when(level == "subitem", F.col("contribution"))).alias("_subitem_sum"),
-    )
-    both = latest.join(sums, "panel_id", "left")
-    has_total = F.coalesce(F.col("_n_total"), F.lit(0)) > 0
-    subitem_sum = F.coalesce(F.col("_subitem_sum"), F.lit(0.0))
-    return both.select(
+    summary = basket_summary(cube)
+    has_total = F.col("n_total") > 0
+    return summary.select(
         "panel_id",
         "period",
-        F.when(has_total, F.col("_total_row")).otherwise(subitem_sum).alias("total"),
+        F.when(has_total, F.col("total_row")).otherwise(F.col("subitem_sum")).alias("total"),
         F.when(has_total, F.lit("total_row")).otherwise(F.lit("subitems")).alias("total_source"),
-        F.coalesce(F.col("n_subitems"), F.lit(0)).cast("long").alias("n_subitems"),
-        subitem_sum.alias("subitem_sum"),
+        F.col("n_subitems").cast("long").alias("n_subitems"),
+        "subitem_sum",
     )
 
 
@@ -231,25 +254,18 @@ def basket_reconciliation(basket: DataFrame) -> DataFrame:
     )
 
 
-def cube_status(heads: DataFrame, cube: DataFrame, basket: DataFrame) -> DataFrame:
+def cube_status(heads: DataFrame, cube: DataFrame) -> DataFrame:
     """Per panel: whether its newest cube fetch gives a usable basket, and why not."""
-    rows = cube.groupBy("panel_id").agg(
-        F.count(F.lit(1)).alias("_n_rows"), F.max("period").alias("latest_period")
-    )
-    pairs = basket.groupBy("panel_id").agg(
-        F.count(F.lit(1)).alias("_n_pairs"), F.count_if(F.col("level") == "total").alias("_n_total")
-    )
-    both = heads.select("panel_id", "fetch_id", "fetched_at").join(rows, "panel_id", "left").join(
-        pairs, "panel_id", "left"
-    )
-    n_pairs = F.coalesce(F.col("_n_pairs"), F.lit(0)).cast("long")
+    summary = basket_summary(cube)
+    both = heads.select("panel_id", "fetch_id", "fetched_at").join(summary, "panel_id", "left")
+    n_pairs = F.coalesce(F.col("n_pairs"), F.lit(0)).cast("long")
     status = (
-        F.when(F.col("_n_rows").isNull(), F.lit("failed"))
+        F.when(F.col("period").isNull() & F.col("n_pairs").isNull(), F.lit("failed"))
         .when(n_pairs == 0, F.lit("empty_basket"))
-        .when(F.col("_n_total") == 0, F.lit("no_total"))
+        .when(F.col("n_total") == 0, F.lit("no_total"))
         .otherwise(F.lit("ok"))
     )
     return both.select(
-        "panel_id", "fetch_id", "fetched_at", status.alias("status"), "latest_period",
-        n_pairs.alias("n_pairs"),
+        "panel_id", "fetch_id", "fetched_at", status.alias("status"),
+        F.col("period").alias("latest_period"), n_pairs.alias("n_pairs"),
     )

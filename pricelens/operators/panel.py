@@ -67,18 +67,46 @@ def cross_median(observations: DataFrame) -> DataFrame:
     )
 
 
+def with_family_median(observations: DataFrame, family: str = "core") -> DataFrame:
+    """Rows plus, for ``family``, the monthly median of its series as the series 'median'.
+
+    One aggregate per (panel, family, month) carries both the rows and the median, so the
+    input is read once and no union of two branches is needed.
+    """
+    grouped = observations.groupBy("panel_id", "family", "period").agg(
+        F.collect_list(F.struct("series_id", "value")).alias("_rows"),
+        F.median("value").alias("_median"),
+    )
+    median_row = F.array(
+        F.struct(F.lit(MEDIAN_SERIES).alias("series_id"), F.col("_median").alias("value"))
+    )
+    rows = F.when(F.col("family") == family, F.concat("_rows", median_row)).otherwise(
+        F.col("_rows")
+    )
+    return grouped.select("panel_id", "family", "period", F.inline(rows)).select(
+        "panel_id", "series_id", "family", "period", "value"
+    )
+
+
 def append_median_series(core: DataFrame) -> DataFrame:
     """Core rows plus their monthly median as the series 'median'."""
-    median = core.groupBy("panel_id", "period").agg(F.median("value").alias("value"))
-    rows = core.select("panel_id", "series_id", "family", "period", "value")
-    return rows.unionByName(
-        median.select(
-            "panel_id",
-            F.lit(MEDIAN_SERIES).alias("series_id"),
-            F.lit("core").alias("family"),
-            "period",
-            "value",
-        )
+    return with_family_median(core, "core")
+
+
+def with_leader(cells: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Add ``leader``: per panel and family, the series with the greatest value in the family's
+    last panel month, ties to the smaller catalog ordinal (a window, no second pass)."""
+    with_ordinal = cells.join(
+        small_dimension(catalog.select("series_id", "ordinal")), "series_id", "left"
+    )
+    family = Window.partitionBy(*FAMILY_KEY)
+    is_last = F.col("period") == F.max("period").over(family)
+    candidate = F.when(
+        is_last & F.col("value").isNotNull(),
+        F.struct(rounded("value").alias("v"), (-F.col("ordinal")).alias("o")),
+    )
+    return with_ordinal.withColumn("leader", F.max_by("series_id", candidate).over(family)).drop(
+        "ordinal"
     )
 
 

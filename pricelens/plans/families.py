@@ -14,15 +14,11 @@ from pricelens.functions.columns import band
 from pricelens.operators.panel import (
     MEDIAN_SERIES,
     align_panel,
-    append_median_series,
-    family_leader,
     panel_metrics,
+    with_family_median,
+    with_leader,
 )
-from pricelens.operators.series import (
-    trailing_compound,
-    trailing_mean,
-    whole_year_compound,
-)
+from pricelens.operators.series import trailing_compound, trailing_mean
 from pricelens.plans.headline import HEADLINE, family_rows
 from pricelens.sources.tables import small_dimension
 
@@ -34,10 +30,13 @@ TREND_KEY = ("panel_id", "metric", "series_id")
 
 def _metric_rows(metrics: DataFrame) -> DataFrame:
     """Aligned cells in long form by metric (rate, c12, cyear), null cells dropped."""
+    carried = [c for c in ("leader",) if c in metrics.columns]
     rows = metrics.select(
         "panel_id",
+        "family",
         "series_id",
         "period",
+        *carried,
         F.inline(
             F.array(
                 F.struct(F.lit("rate").alias("metric"), F.col("value").alias("value")),
@@ -50,10 +49,10 @@ def _metric_rows(metrics: DataFrame) -> DataFrame:
 
 
 def _latest_months(rows: DataFrame, months: dict[str, int]) -> DataFrame:
-    """Per panel and metric, rows in the latest panel months holding a value of that metric,
-    with a 3-point average over each series' kept cells."""
+    """Per panel, family and metric, rows in the latest panel months holding a value of that
+    metric, with a 3-point average over each series' kept cells."""
     back = F.dense_rank().over(
-        Window.partitionBy("panel_id", "metric").orderBy(F.col("period").desc())
+        Window.partitionBy("panel_id", "family", "metric").orderBy(F.col("period").desc())
     )
     limit = F.lit(None).cast("int")
     for metric, n in months.items():
@@ -62,19 +61,18 @@ def _latest_months(rows: DataFrame, months: dict[str, int]) -> DataFrame:
     return kept.withColumn("ma3", trailing_mean("value", 3, key=TREND_KEY)).drop("_back")
 
 
-def _leaders(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    return family_leader(observations, catalog).select(
-        "panel_id", F.col("series_id").alias("_leader")
-    )
+def classification_metrics(observations: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Aligned classification cells, compounded, with the family leader on every cell."""
+    cls = family_rows(observations, CLASSIFICATION)
+    return with_leader(panel_metrics(align_panel(cls)), catalog)
 
 
 def classification_trends(observations: DataFrame, catalog: DataFrame, n: int = 36) -> DataFrame:
-    cls = family_rows(observations, CLASSIFICATION)
-    rows = _latest_months(_metric_rows(panel_metrics(align_panel(cls))), dict.fromkeys(METRICS, n))
-    with_leader = rows.join(_leaders(cls, catalog), "panel_id", "left")
-    return with_leader.select(
+    metrics = classification_metrics(observations, catalog)
+    rows = _latest_months(_metric_rows(metrics), dict.fromkeys(METRICS, n))
+    return rows.select(
         "panel_id", "metric", "series_id", "period", "value", "ma3",
-        F.coalesce(F.col("series_id") == F.col("_leader"), F.lit(False)).alias("is_leader"),
+        F.coalesce(F.col("series_id") == F.col("leader"), F.lit(False)).alias("is_leader"),
     )
 
 
@@ -90,6 +88,7 @@ def _snapshot_cells(metrics: DataFrame) -> DataFrame:
     ranked = metrics.withColumn("_n", F.when(present, newest))
     last3 = F.col("_n") <= 3
     has_c12 = F.col("c12").isNotNull()
+    carried = [F.first(c).alias(c) for c in ("leader",) if c in metrics.columns]
     return ranked.groupBy("panel_id", "series_id").agg(
         F.max_by("value", F.when(present, F.col("period"))).alias("rate"),
         F.max(F.when(present, F.col("period"))).alias("rate_period"),
@@ -97,79 +96,49 @@ def _snapshot_cells(metrics: DataFrame) -> DataFrame:
         F.max_by("c12", F.when(has_c12, F.col("period"))).alias("c12"),
         F.max(F.when(has_c12, F.col("period"))).alias("c12_period"),
         F.max_by("cyear", F.when(present, F.col("period"))).alias("cyear"),
+        *carried,
     )
 
 
 def classification_snapshot(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    cls = family_rows(observations, CLASSIFICATION)
-    cells = _snapshot_cells(panel_metrics(align_panel(cls)))
-    with_leader = cells.where(F.col("rate_period").isNotNull()).join(
-        _leaders(cls, catalog), "panel_id", "left"
-    )
-    return with_leader.select(
+    cells = _snapshot_cells(classification_metrics(observations, catalog))
+    return cells.where(F.col("rate_period").isNotNull()).select(
         "panel_id", "series_id", "rate", "rate_period", "ma3", "c12", "c12_period", "cyear",
         band("rate", "class_monthly").alias("rate_band"),
         band("c12", "class_12m").alias("c12_band"),
-        F.coalesce(F.col("series_id") == F.col("_leader"), F.lit(False)).alias("is_leader"),
+        F.coalesce(F.col("series_id") == F.col("leader"), F.lit(False)).alias("is_leader"),
     )
 
 
-def core_metrics(observations: DataFrame) -> DataFrame:
-    """Aligned core cells with the monthly median as one more series, compounded."""
-    core = family_rows(observations, CORE)
-    return panel_metrics(align_panel(append_median_series(core)))
+def core_metrics(observations: DataFrame, with_headline: bool = False) -> DataFrame:
+    """Aligned core cells with their monthly median as one more series, compounded; with
+    ``with_headline`` the headline is carried along as its own one-series family."""
+    families = (CORE, HEADLINE) if with_headline else (CORE,)
+    rows = observations.where(F.col("family").isin(*families))
+    return panel_metrics(align_panel(with_family_median(rows, CORE)))
 
 
 def core_trends(observations: DataFrame, n: int = 36, n_year: int = 48) -> DataFrame:
+    """Cores, their median and the headline over the latest months, in one pass: the headline
+    is its own family, so its cells are its own rows and its windows count its own rows."""
     rows = _latest_months(
-        _metric_rows(core_metrics(observations)), {"rate": n, "c12": n, "cyear": n_year}
+        _metric_rows(core_metrics(observations, with_headline=True)),
+        {"rate": n, "c12": n, "cyear": n_year},
     )
-    cores = rows.select(
-        "panel_id",
-        "metric",
-        F.when(F.col("series_id") == MEDIAN_SERIES, F.lit("median"))
+    role = (
+        F.when(F.col("family") == HEADLINE, F.lit("headline"))
+        .when(F.col("series_id") == MEDIAN_SERIES, F.lit("median"))
         .otherwise(F.lit("core"))
-        .alias("role"),
-        "series_id",
-        "period",
-        "value",
-        "ma3",
     )
-    hl = family_rows(observations, HEADLINE).select(
-        "panel_id",
-        "series_id",
-        "period",
-        F.col("value").alias("rate"),
-        trailing_compound("value", 12).alias("c12"),
-        whole_year_compound("value").alias("cyear"),
-    )
-    hl_rows = hl.select(
-        "panel_id", "series_id", "period",
-        F.inline(
-            F.array(
-                F.struct(F.lit("rate").alias("metric"), F.col("rate").alias("value")),
-                F.struct(F.lit("c12").alias("metric"), F.col("c12").alias("value")),
-                F.struct(F.lit("cyear").alias("metric"), F.col("cyear").alias("value")),
-            )
-        ),
-    ).where(F.col("value").isNotNull())
-    limits = {"rate": n, "c12": n, "cyear": n_year}
-    limit = F.lit(None).cast("int")
-    for metric, k in limits.items():
-        limit = F.when(F.col("metric") == metric, F.lit(k)).otherwise(limit)
-    newest = F.row_number().over(
-        Window.partitionBy("panel_id", "metric", "series_id").orderBy(F.col("period").desc())
-    )
-    headline = hl_rows.withColumn("_n", newest).where(F.col("_n") <= limit).select(
+    return rows.select(
         "panel_id",
         "metric",
-        F.lit("headline").alias("role"),
+        role.alias("role"),
         "series_id",
         "period",
         "value",
-        F.lit(None).cast("double").alias("ma3"),
+        F.when(F.col("family") != HEADLINE, F.col("ma3")).alias("ma3"),
     )
-    return cores.unionByName(headline)
 
 
 def core_snapshot(observations: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -187,28 +156,29 @@ def core_snapshot(observations: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def headline_core_gap(observations: DataFrame) -> DataFrame:
-    """Headline against the median of the core measures, monthly and over 12 rows of each."""
-    core = family_rows(observations, CORE)
-    median = core.groupBy("panel_id", "period").agg(F.median("value").alias("rate"))
-    median_rows = median.select(
-        "panel_id", "period", F.lit("median").alias("kind"), "rate",
-        trailing_compound("rate", 12, key=("panel_id",)).alias("c12"),
-    )
-    hl_rows = family_rows(observations, HEADLINE).select(
-        "panel_id", "period", F.lit("headline").alias("kind"), F.col("value").alias("rate"),
-        trailing_compound("value", 12).alias("c12"),
-    )
-    both = median_rows.unionByName(hl_rows)
-    is_h, is_m = F.col("kind") == "headline", F.col("kind") == "median"
-    gap = both.groupBy("panel_id", "period").agg(
-        F.max(F.when(is_h, F.col("rate"))).alias("headline_rate"),
-        F.max(F.when(is_m, F.col("rate"))).alias("median_rate"),
-        F.max(F.when(is_h, F.col("c12"))).alias("headline_c12"),
-        F.max(F.when(is_m, F.col("c12"))).alias("median_c12"),
-        F.count_if(is_h).alias("_h"),
-        F.count_if(is_m).alias("_m"),
-    )
-    return gap.where((F.col("_h") > 0) & (F.col("_m") > 0)).select(
+    """Headline against the median of the core measures, monthly and over 12 rows of each.
+
+    One aggregate per panel month holds both sides; each side's 12-row window runs over the
+    months in which that side has a row (a window keyed by the panel and a presence flag).
+    """
+    rows = observations.where(F.col("family").isin(CORE, HEADLINE))
+    is_h, is_c = F.col("family") == HEADLINE, F.col("family") == CORE
+    months = rows.groupBy("panel_id", "period").agg(
+        F.max(F.when(is_h, F.col("value"))).alias("headline_rate"),
+        F.median(F.when(is_c, F.col("value"))).alias("median_rate"),
+        (F.count_if(is_h) > 0).alias("_has_h"),
+        (F.count_if(is_c) > 0).alias("_has_c"),
+    )
+    with_c12 = months.select(
+        "*",
+        F.when(
+            F.col("_has_h"), trailing_compound("headline_rate", 12, key=("panel_id", "_has_h"))
+        ).alias("headline_c12"),
+        F.when(
+            F.col("_has_c"), trailing_compound("median_rate", 12, key=("panel_id", "_has_c"))
+        ).alias("median_c12"),
+    )
+    return with_c12.where(F.col("_has_h") & F.col("_has_c")).select(
         "panel_id",
         "period",
         "headline_rate",
