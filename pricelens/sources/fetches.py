@@ -1,9 +1,10 @@
 """Landed fetch tables: de-duplication and choice of the newest fetch per source.
 
 A landed table may hold the same fetch twice (identical rows) and fetches may land out of order.
-Both questions are answered with aggregations, never with a window over a whole source: a feed
-source can hold a large share of all rows, and ``max_by`` combines partially on the map side, so a
-hot source never lands whole in one task.
+Both questions are keyed by ``fetch_id`` wherever bodies move: fetch ids are unique, so those
+shuffles are even however skewed the sources are. The newest fetch of a source is found on narrow
+key columns with ``max_by``, which combines partially on the map side, so a hot source never
+lands whole in one task.
 """
 
 from __future__ import annotations
@@ -15,8 +16,12 @@ from pyspark.sql import functions as F
 
 
 def dedupe_fetches(fetches: DataFrame) -> DataFrame:
-    """One row per ``fetch_id``; copies of a fetch are equal in every column, so any one is kept."""
-    return fetches.dropDuplicates(["fetch_id"])
+    """One row per ``fetch_id``; copies of a fetch are equal in every column, so any one is kept.
+
+    Rows are shuffled by fetch id first and de-duplicated after the shuffle: copies are rare, so
+    a map-side combine would only sort every body without removing much.
+    """
+    return fetches.repartition("fetch_id").dropDuplicates(["fetch_id"])
 
 
 def recency_key(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id") -> Column:
@@ -24,13 +29,16 @@ def recency_key(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id") -> C
     return F.struct(F.col(fetched_at), F.col(fetch_id))
 
 
+def newest_fetch_ids(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``fetch_id`` of the newest fetch of each key, by ``fetched_at`` then ``fetch_id``."""
+    return fetches.groupBy(*keys).agg(F.max_by("fetch_id", recency_key()).alias("fetch_id"))
+
+
 def newest_fetches(fetches: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest fetch of each key, by ``fetched_at`` then ``fetch_id``; all columns kept.
 
-    Duplicated landings collapse on their own because copies carry the same recency key.
+    The choice is made on key columns only; bodies then meet the chosen ids in a semi-join by
+    fetch id (broadcast when the chosen ids are few) and copies of a fetch collapse to one row.
     """
-    others = [c for c in fetches.columns if c not in keys]
-    newest = fetches.groupBy(*keys).agg(
-        F.max_by(F.struct(*others), recency_key()).alias("_newest")
-    )
-    return newest.select(*keys, *[F.col(f"_newest.{c}").alias(c) for c in others])
+    chosen = newest_fetch_ids(fetches, keys).select("fetch_id")
+    return dedupe_fetches(fetches.join(chosen, "fetch_id", "left_semi"))
