@@ -69,6 +69,10 @@ def series_status(spark, root):
     return sf.series_status(read_series_fetches(spark, root), read_catalog(spark, root))
 
 
+def quarantined_series_fetches(spark, root):
+    return sf.quarantined_series_fetches(read_series_fetches(spark, root))
+
+
 def parse_month(spark, root):
     return sf.date_text_counts(read_series_fetches(spark, root))
 
@@ -107,6 +111,10 @@ def parse_cube_payloads(spark, root):
     return cf.parse_cube_payloads(read_cube_fetches(spark, root))
 
 
+def unparsable_cube_fetches(spark, root):
+    return cf.unparsable_cube_fetches(read_cube_fetches(spark, root))
+
+
 def parse_number(spark, root):
     return cf.cell_text_counts(read_cube_fetches(spark, root))
 

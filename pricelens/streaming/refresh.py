@@ -38,6 +38,7 @@ from pricelens.sources.cube_feed import (
 from pricelens.sources.fetches import dedupe_fetches, newest_fetches
 from pricelens.sources.series_feed import (
     OBSERVATION_COLUMNS,
+    merge_observation_history,
     observations_from_heads,
     parse_fetch_bodies,
     status_from_heads,
@@ -253,6 +254,44 @@ class CategoryHistoryRefresh:
         tables.overwrite(CATEGORY_HISTORY, merged, touched)
 
 
+OBSERVATION_HISTORY = "observation_history"
+OBSERVATION_HISTORY_SCHEMA = (
+    "panel_id string, series_id string, period date, value double, fetch_id bigint, "
+    "fetched_at timestamp"
+)
+
+
+class ObservationHistoryRefresh:
+    """Upserts every usable fetch into the month-level history: each (panel, series, month)
+    keeps the value of the newest fetch (fetched_at, then fetch_id) that reported it."""
+
+    def __init__(self, catalog: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS):
+        self.catalog = catalog
+        self.store = store
+        self.buckets = buckets
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        tables = _BucketStore(spark, self.store, self.buckets)
+        incoming = merge_observation_history(batch, self.catalog).checkpoint()
+        touched = _touched_buckets(incoming, self.buckets)
+        if not touched:
+            return
+        old = tables.read(OBSERVATION_HISTORY, OBSERVATION_HISTORY_SCHEMA, touched)
+        merged = (
+            old.unionByName(incoming)
+            .groupBy("panel_id", "series_id", "period")
+            .agg(
+                F.max_by(
+                    F.struct("value", "fetch_id", "fetched_at"), F.struct("fetched_at", "fetch_id")
+                ).alias("_w")
+            )
+            .select("panel_id", "series_id", "period", "_w.value", "_w.fetch_id", "_w.fetched_at")
+            .checkpoint()
+        )
+        tables.overwrite(OBSERVATION_HISTORY, merged, touched)
+
+
 def start_refresh(
     fetch_stream: DataFrame,
     handler,
