@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import utc_month
 from pricelens.sources.fetches import dedupe_fetches
-from pricelens.sources.series_feed import explode_kept, parse_fetch_bodies
+from pricelens.sources.series_feed import parse_fetch_bodies, rows_where
 
 SOURCE = ("panel_id", "code")
+DAY_MICROS = 86_400_000_000
 
 
 def fetch_failure_rates(fetches: DataFrame) -> DataFrame:
@@ -25,30 +28,67 @@ def fetch_failure_rates(fetches: DataFrame) -> DataFrame:
     return counts.withColumn("unusable_share", F.col("n_unusable") / F.col("n_fetches"))
 
 
+def _day(ts: str) -> Column:
+    """Whole days since the epoch of a timestamp (UTC): the chunk of the running maxima below."""
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(DAY_MICROS)).cast("long")
+
+
+def earlier_max(
+    df: DataFrame, key: Sequence[str], chunk: str, frame_order: Sequence[str],
+    value: Column, by_range: bool,
+) -> DataFrame:
+    """Add ``_earlier``: the greatest ``value`` among rows of the same key that come strictly
+    before each row in ``frame_order``.
+
+    A whole key never meets in one task: the running maximum is taken per (key, chunk) with a
+    window, and the maximum of all earlier chunks comes from a carry table with one row per
+    (key, chunk). Chunks must follow the order (every row of an earlier chunk comes first).
+    ``by_range`` excludes rows tied on the (single, numeric) order column.
+    """
+    local = Window.partitionBy(*key, chunk).orderBy(*frame_order)
+    local = (
+        local.rangeBetween(Window.unboundedPreceding, -1)
+        if by_range
+        else local.rowsBetween(Window.unboundedPreceding, -1)
+    )
+    with_local = df.withColumn("_value", value).withColumn("_local", F.max("_value").over(local))
+    chunks = with_local.groupBy(*key, chunk).agg(F.max("_value").alias("_chunk_max"))
+    carry = chunks.select(
+        *key,
+        chunk,
+        F.max("_chunk_max")
+        .over(Window.partitionBy(*key).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("_carry"),
+    )
+    joined = with_local.join(carry, [*key, chunk], "left")
+    return joined.withColumn("_earlier", F.greatest("_local", "_carry")).drop(
+        "_local", "_carry", "_value"
+    )
+
+
 def out_of_order_fetches(fetches: DataFrame) -> DataFrame:
     """Fetches that landed after a newer fetch of the same source had already landed.
 
     In landing order, the greatest (fetched_at, fetch_id) among fetches that landed strictly
     earlier is a running maximum; a fetch is out of order when that maximum is newer than itself,
-    and that maximum is the newest such fetch. Only narrow key columns reach the window.
+    and that maximum is the newest such fetch. Only narrow key columns are involved, chunked by
+    landing day so that a busy source is spread over many tasks.
     """
-    keys = dedupe_fetches(fetches).select(
+    narrow = dedupe_fetches(fetches.select("fetch_id", *SOURCE, "fetched_at", "landed_at"))
+    keys = narrow.select(
         "fetch_id", *SOURCE, "fetched_at", "landed_at",
-        F.unix_micros("landed_at").alias("_landed_us"),
+        F.unix_micros("landed_at").alias("_landed_us"), _day("landed_at").alias("_day"),
     )
-    earlier = (
-        Window.partitionBy(*SOURCE)
-        .orderBy("_landed_us")
-        .rangeBetween(Window.unboundedPreceding, -1)
+    with_earlier = earlier_max(
+        keys, SOURCE, "_day", ["_landed_us"], F.struct("fetched_at", "fetch_id"), by_range=True
     )
-    newest_before = F.max(F.struct("fetched_at", "fetch_id")).over(earlier)
-    flagged = keys.withColumn("_newer", newest_before).where(
-        F.col("_newer").isNotNull() & (F.col("_newer") > F.struct("fetched_at", "fetch_id"))
+    flagged = with_earlier.where(
+        F.col("_earlier").isNotNull() & (F.col("_earlier") > F.struct("fetched_at", "fetch_id"))
     )
     lateness = (F.unix_micros("landed_at") - F.unix_micros("fetched_at")) / F.lit(1_000_000.0)
     return flagged.select(
         "fetch_id", *SOURCE, "fetched_at", "landed_at",
-        F.col("_newer.fetch_id").alias("newer_fetch_id"),
+        F.col("_earlier.fetch_id").alias("newer_fetch_id"),
         lateness.alias("lateness_seconds"),
     )
 
@@ -56,26 +96,32 @@ def out_of_order_fetches(fetches: DataFrame) -> DataFrame:
 def series_revisions(fetches: DataFrame) -> DataFrame:
     """Months whose value changed between consecutive usable fetches of one source.
 
-    Usable fetches of a source are numbered in (fetched_at, fetch_id) order; a month is a
-    revision when its previous row, in the same source and month, comes from the fetch numbered
-    one less and holds another value. Both windows are keyed by the source, so one shuffle of
-    the typed rows serves both and bodies are parsed once.
+    Usable fetches are parsed once and written to the shared checkpoint folder (both sides of the
+    comparison read them). Each fetch finds its predecessor among the source's usable fetches
+    with a running maximum chunked by fetch day, then meets the predecessor's values in a join
+    keyed by fetch id; the two bodies are compared row-locally as period maps.
     """
-    rows = explode_kept(
-        parse_fetch_bodies(dedupe_fetches(fetches)), "fetch_id", *SOURCE, "fetched_at"
-    )
-    numbered = rows.withColumn(
-        "_n", F.dense_rank().over(Window.partitionBy(*SOURCE).orderBy("fetched_at", "fetch_id"))
+    parsed = parse_fetch_bodies(dedupe_fetches(fetches))
+    usable = rows_where(
+        parsed, F.col("reason").isNull(), ["fetch_id", *SOURCE, "fetched_at", "kept"]
+    ).checkpoint()
+    keys = usable.select("fetch_id", *SOURCE, "fetched_at", _day("fetched_at").alias("_day"))
+    chain = earlier_max(
+        keys, SOURCE, "_day", ["fetched_at", "fetch_id"], F.struct("fetched_at", "fetch_id"),
+        by_range=False,
+    ).select("fetch_id", F.col("_earlier.fetch_id").alias("prev_fetch_id"))
+    previous = usable.select(
+        F.col("fetch_id").alias("prev_fetch_id"),
+        F.map_from_entries(F.col("kept")).alias("prev_values"),
     )
-    month = Window.partitionBy(*SOURCE, "period").orderBy("_n")
-    paired = numbered.select(
-        *SOURCE, "period", "fetch_id", "fetched_at", "value", "_n",
-        F.lag("_n").over(month).alias("_prev_n"),
-        F.lag("fetch_id").over(month).alias("prev_fetch_id"),
-        F.lag("value").over(month).alias("old_value"),
+    pairs = usable.join(chain.where(F.col("prev_fetch_id").isNotNull()), "fetch_id").join(
+        previous, "prev_fetch_id"
     )
-    return paired.where(
-        (F.col("_prev_n") == F.col("_n") - 1) & (F.col("old_value") != F.col("value"))
+    rows = pairs.select(
+        *SOURCE, "fetch_id", "fetched_at", "prev_fetch_id", "prev_values", F.inline("kept")
+    ).withColumn("old_value", F.col("prev_values")[F.col("period")])
+    return rows.where(
+        F.col("old_value").isNotNull() & (F.col("old_value") != F.col("value"))
     ).select(
         *SOURCE, "period", "fetch_id", "fetched_at", "prev_fetch_id", "old_value",
         F.col("value").alias("new_value"),

@@ -1,8 +1,8 @@
 """Landed fetch tables: de-duplication and choice of the newest fetch per source.
 
 A landed table may hold the same fetch twice (identical rows) and fetches may land out of order.
-Both questions are keyed by ``fetch_id`` wherever bodies move: fetch ids are unique, so those
-shuffles are even however skewed the sources are. The newest fetch of a source is found on narrow
+Shuffles that move bodies are keyed by the fetch (its id, or the whole row when removing copies),
+so they are even however skewed the sources are, and copies collapse on the map side. The newest fetch of a source is found on narrow
 key columns with ``max_by``, which combines partially on the map side, so a hot source never
 lands whole in one task.
 """
@@ -18,10 +18,11 @@ from pyspark.sql import functions as F
 def dedupe_fetches(fetches: DataFrame) -> DataFrame:
     """One row per ``fetch_id``; copies of a fetch are equal in every column, so any one is kept.
 
-    Rows are shuffled by fetch id first and de-duplicated after the shuffle: copies are rare, so
-    a map-side combine would only sort every body without removing much.
+    Whole rows are the grouping key: the aggregation is hash-based (no sort of bodies) and
+    combines on the map side, so a fetch landed a great many times collapses before the shuffle
+    instead of filling one task.
     """
-    return fetches.repartition("fetch_id").dropDuplicates(["fetch_id"])
+    return fetches.dropDuplicates()
 
 
 def recency_key(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id") -> Column:

@@ -82,6 +82,16 @@ def explode_kept(parsed: DataFrame, *keep: str) -> DataFrame:
     return parsed.select(*keep, F.inline_outer(usable)).where(F.col("value").isNotNull())
 
 
+def rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition`` with the given columns (the first one never null).
+
+    Used on parsed fetches: the condition sits in an outer generator, so the optimizer cannot
+    push it below the parsing projection and parse every body again.
+    """
+    picked = F.when(condition, F.array(F.struct(*columns)))
+    return df.select(F.inline_outer(picked)).where(F.col(columns[0]).isNotNull())
+
+
 def parse_series_payloads(fetches: DataFrame) -> DataFrame:
     """Typed monthly rows of every landed fetch: ``fetch_id, panel_id, code, fetched_at, period,
     value``. Fetches that give no rows are listed by :func:`quarantined_series_fetches`."""
@@ -92,9 +102,8 @@ def parse_series_payloads(fetches: DataFrame) -> DataFrame:
 def quarantined_series_fetches(fetches: DataFrame) -> DataFrame:
     """Fetches that give no rows, with the reason: failed, bad_date, duplicate_month or empty."""
     parsed = parse_fetch_bodies(dedupe_fetches(fetches))
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "fetch_id", "panel_id", "code", "fetched_at", "landed_at", "http_status", "reason"
-    )
+    columns = ["fetch_id", "panel_id", "code", "fetched_at", "landed_at", "http_status", "reason"]
+    return rows_where(parsed, F.col("reason").isNotNull(), columns)
 
 
 def source_heads(fetches: DataFrame) -> DataFrame:
