@@ -112,17 +112,19 @@ def band(value: Column | str, preset: str) -> Column:
     return expr.otherwise(F.lit("low"))
 
 
-def percent_label(value: Column | str, decimals: int = 2) -> Column:
+def percent_label(value: Column | str, decimals: int = 2, sign: str = "positive") -> Column:
     """Report text of a percent value: '+0.12%', '0.00%', '-0.00%', or an em dash when null.
 
     ``format_number`` with a pattern rounds the exact binary value half-to-even, as the reports
     print it (0.125 gives 0.12, 2.675 gives 2.67) and keeps the sign of a negative value that
-    rounds to zero.
+    rounds to zero. ``sign`` chooses when a plus is printed: 'positive' (above zero), 'always'
+    (zero and above) or 'none'.
     """
     v = _col(value)
     pattern = "0." + "0" * decimals if decimals > 0 else "0"
+    plus = {"positive": v > 0, "always": v >= 0, "none": F.lit(False)}[sign]
     text = F.concat(
-        F.when(v > 0, F.lit("+")).otherwise(F.lit("")),
+        F.when(plus, F.lit("+")).otherwise(F.lit("")),
         F.call_function("format_number", v, F.lit(pattern)),
         F.lit("%"),
     )
