@@ -6,6 +6,7 @@ group. Here the rows are range-partitioned on (group, order), which splits a lar
 tasks, each task numbers its own contiguous slice, and a small table of per-slice counts turns the
 local numbers into exact ranks. The order must be total (end it with a unique column), so the
 result is deterministic and survives task retries. Groups themselves should be few (months).
+Building the result runs one job (the numbered slices are checkpointed).
 """
 
 from __future__ import annotations
@@ -27,9 +28,11 @@ def rank_within(
     """Add ``rank`` (1..n without gaps within each group, in ``order``) and ``group_size`` (n)."""
     keys = [F.col(group).asc(), *order]
     ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
+    # Numbered slices are written to the shared checkpoint folder: the counts and the final
+    # join both read them, and slice numbers must not be recomputed differently after a failure.
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*keys))
-    )
+    ).checkpoint()
     counts = local.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
     )

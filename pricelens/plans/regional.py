@@ -42,12 +42,11 @@ def regional_c12_median(observations: DataFrame) -> DataFrame:
     ranked = rank_within(rows, "period", [F.col("c12").asc(), F.col("panel_id").asc()])
     n = F.col("group_size")
     middle = (F.col("rank") == F.floor((n + 1) / 2)) | (F.col("rank") == F.floor(n / 2) + 1)
-    medians = ranked.where(middle).groupBy("period").agg(
-        F.avg("c12").alias("median_c12"), F.first("group_size").alias("n_panels")
-    )
-    spread = rows.groupBy("period").agg(F.min("c12").alias("min_c12"), F.max("c12").alias("max_c12"))
-    return medians.join(spread, "period").select(
-        "period", "n_panels", "min_c12", "median_c12", "max_c12"
+    return ranked.groupBy("period").agg(
+        F.max("group_size").alias("n_panels"),
+        F.min("c12").alias("min_c12"),
+        F.avg(F.when(middle, F.col("c12"))).alias("median_c12"),
+        F.max("c12").alias("max_c12"),
     )
 
 

@@ -141,15 +141,20 @@ def since(observations: DataFrame, start: dt.date = dt.date(2015, 1, 1)) -> Data
     return observations.where(F.col("period") >= F.lit(first))
 
 
-def status_from_heads(heads: DataFrame, catalog: DataFrame) -> DataFrame:
+def status_from_heads(
+    heads: DataFrame, catalog: DataFrame, panels: DataFrame | None = None
+) -> DataFrame:
     """Per panel and catalog series, plus fetched codes absent from the catalog: the status of the
-    newest fetch (unlisted, missing, failed, bad_date, duplicate_month, empty or ok)."""
+    newest fetch (unlisted, missing, failed, bad_date, duplicate_month, empty or ok).
+
+    ``panels`` (one ``panel_id`` column) defaults to the panels of ``heads``.
+    """
     codes = [(r["code"], r["series_id"]) for r in catalog_rows(catalog.select("code", "series_id"))]
     listed = F.array(
         *[F.struct(F.lit(c).cast("int").alias("code"), F.lit(s).alias("series_id")) for c, s in codes]
     )
     expected = (
-        heads.select("panel_id")
+        (heads if panels is None else panels).select("panel_id")
         .distinct()
         .select("panel_id", F.inline(listed))
         .withColumn("listed", F.lit(True))
@@ -188,7 +193,7 @@ def status_from_heads(heads: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def series_status(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
-    return status_from_heads(source_heads(fetches), catalog)
+    return status_from_heads(source_heads(fetches), catalog, fetches.select("panel_id"))
 
 
 def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
