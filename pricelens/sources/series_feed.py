@@ -141,37 +141,47 @@ def since(observations: DataFrame, start: dt.date = dt.date(2015, 1, 1)) -> Data
     return observations.where(F.col("period") >= F.lit(first))
 
 
-def status_from_heads(
-    heads: DataFrame, catalog: DataFrame, panels: DataFrame | None = None
+HEAD_SUMMARY_COLUMNS = (
+    "panel_id", "code", "fetch_id", "fetched_at", "reason", "n_dropped", "n_kept", "max_period",
+)
+
+
+def head_summary(heads: DataFrame) -> DataFrame:
+    """What the status needs of each parsed source head, without its body or entries."""
+    usable = F.col("reason").isNull()
+    return heads.select(
+        "panel_id",
+        "code",
+        "fetch_id",
+        "fetched_at",
+        "reason",
+        "n_dropped",
+        F.when(usable, F.size("kept")).otherwise(0).cast("long").alias("n_kept"),
+        F.when(usable, F.array_max(F.transform("kept", lambda x: x["period"]))).alias(
+            "max_period"
+        ),
+    )
+
+
+def status_from_summary(
+    summary: DataFrame, catalog: DataFrame, panels: DataFrame | None = None
 ) -> DataFrame:
     """Per panel and catalog series, plus fetched codes absent from the catalog: the status of the
     newest fetch (unlisted, missing, failed, bad_date, duplicate_month, empty or ok).
 
-    ``panels`` (one ``panel_id`` column) defaults to the panels of ``heads``.
+    ``summary`` holds one :func:`head_summary` row per source; ``panels`` (one ``panel_id``
+    column) defaults to the panels of ``summary``.
     """
     codes = [(r["code"], r["series_id"]) for r in catalog_rows(catalog.select("code", "series_id"))]
     listed = F.array(
         *[F.struct(F.lit(c).cast("int").alias("code"), F.lit(s).alias("series_id")) for c, s in codes]
     )
     expected = (
-        (heads if panels is None else panels).select("panel_id")
+        (summary if panels is None else panels).select("panel_id")
         .distinct()
         .select("panel_id", F.inline(listed))
         .withColumn("listed", F.lit(True))
     )
-    summary = heads.select(
-        "panel_id",
-        "code",
-        "fetch_id",
-        "fetched_at",
-        "reason",
-        "n_dropped",
-        F.when(F.col("reason").isNull(), F.size("kept")).otherwise(0).cast("long").alias("n_kept"),
-        F.when(
-            F.col("reason").isNull(),
-            F.array_max(F.transform("kept", lambda x: x["period"])),
-        ).alias("max_period"),
-    )
     both = expected.join(summary, ["panel_id", "code"], "full_outer")
     status = (
         F.when(F.col("listed").isNull(), F.lit("unlisted"))
@@ -193,7 +203,8 @@ def status_from_heads(
 
 
 def series_status(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
-    return status_from_heads(source_heads(fetches), catalog, fetches.select("panel_id"))
+    summary = head_summary(source_heads(fetches))
+    return status_from_summary(summary, catalog, fetches.select("panel_id"))
 
 
 def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 Fetches are read as a file stream; every micro-batch is merged with ``foreachBatch`` into tables
 kept under one store folder:
 
-- the *head* tables hold the newest fetch of each source (flat series) or panel (cube), chosen
-  by (fetched_at, fetch_id), so a late or re-landed older fetch never replaces a newer one;
+- the *head* tables hold the newest fetch of each source (flat series: a narrow summary; cube:
+  the fetch), chosen by (fetched_at, fetch_id), so a late or re-landed older fetch never
+  replaces a newer one;
 - the derived tables (observations, status, headline cards, contribution ranking, category
-  history) are recomputed from the heads for the panels a batch touches.
+  history) are patched for the sources and panels whose head a batch replaces.
 
 Tables are partitioned by a hash bucket of ``panel_id`` and each batch overwrites only the
 buckets it touches (dynamic partition overwrite). A batch is a pure function of the stored heads
@@ -37,11 +38,13 @@ from pricelens.sources.cube_feed import (
 )
 from pricelens.sources.fetches import dedupe_fetches, newest_fetches
 from pricelens.sources.series_feed import (
+    HEAD_SUMMARY_COLUMNS,
     OBSERVATION_COLUMNS,
+    head_summary,
     merge_observation_history,
     observations_from_heads,
     parse_fetch_bodies,
-    status_from_heads,
+    status_from_summary,
 )
 
 BUCKET = "bucket"
@@ -55,7 +58,13 @@ CUBE_HEADS = "cube_heads"
 CONTRIBUTIONS = "contributions"
 CATEGORY_HISTORY = "category_history"
 
-SERIES_HEAD_SCHEMA = "panel_id string, code int, fetch_id bigint, fetched_at timestamp, body string"
+SERIES_HEAD_SCHEMA = (
+    "panel_id string, code int, fetch_id bigint, fetched_at timestamp, reason string, "
+    "n_dropped bigint, n_kept bigint, max_period date"
+)
+OBSERVATION_SCHEMA = (
+    "panel_id string, series_id string, family string, code int, period date, value double"
+)
 CUBE_HEAD_SCHEMA = "panel_id string, fetch_id bigint, fetched_at timestamp, body string"
 CATEGORY_HISTORY_COLUMNS = (
     "panel_id", "category_name", "period", "rate", "weight", "rate_fetch_id", "weight_fetch_id",
@@ -125,7 +134,11 @@ def _merge_heads(old: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFr
 
 
 class SeriesRefresh:
-    """Maintains series heads, observations, per-source status and headline cards."""
+    """Maintains the per-source head summaries, observations, status and headline cards.
+
+    The state keeps no bodies: a batch parses only its own newest fetch per source, and only
+    sources whose head it replaces (or re-delivers) are rewritten in the observations.
+    """
 
     def __init__(self, catalog: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS):
         self.catalog = catalog
@@ -135,30 +148,58 @@ class SeriesRefresh:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         tables = _BucketStore(spark, self.store, self.buckets)
-        incoming = newest_fetches(
-            batch.select("panel_id", "code", "fetch_id", "fetched_at", "body"), ["panel_id", "code"]
-        ).checkpoint()
+        incoming = parse_fetch_bodies(
+            newest_fetches(
+                batch.select("panel_id", "code", "fetch_id", "fetched_at", "body"),
+                ["panel_id", "code"],
+            )
+        ).drop("body", "entries").checkpoint()
         touched = _touched_buckets(incoming, self.buckets)
         if not touched:
             return
+        source = ["panel_id", "code"]
         old_heads = tables.read(SERIES_HEADS, SERIES_HEAD_SCHEMA, touched)
-        heads = _merge_heads(old_heads, incoming, ["panel_id", "code"]).select(
-            "panel_id", "code", "fetch_id", "fetched_at", "body"
-        ).checkpoint()
-        parsed = parse_fetch_bodies(heads)
-        observations = observations_from_heads(parsed, self.catalog).select(*OBSERVATION_COLUMNS)
-        observations = observations.checkpoint()
-        status = status_from_heads(parsed, self.catalog)
+        # A batch head wins when it is at least as new as the stored one: re-delivering the same
+        # fetch rewrites the same rows, so a replayed batch leaves the tables unchanged.
+        winners = (
+            incoming.join(
+                old_heads.select(*source, F.struct("fetched_at", "fetch_id").alias("_stored")),
+                source,
+                "left",
+            )
+            .where(
+                F.col("_stored").isNull() | (F.struct("fetched_at", "fetch_id") >= F.col("_stored"))
+            )
+            .drop("_stored")
+            .checkpoint()
+        )
+        heads = (
+            old_heads.join(winners.select(*source), source, "left_anti")
+            .unionByName(head_summary(winners).select(*HEAD_SUMMARY_COLUMNS))
+            .checkpoint()
+        )
+        old_observations = tables.read(OBSERVATIONS, OBSERVATION_SCHEMA, touched)
+        observations = (
+            old_observations.join(winners.select(*source), source, "left_anti")
+            .unionByName(
+                observations_from_heads(winners, self.catalog).select(*OBSERVATION_COLUMNS)
+            )
+            .checkpoint()
+        )
+        status = status_from_summary(heads, self.catalog)
 
-        # Headline cards are recomputed only for panels whose headline or diffusion source the
-        # batch touched; the other panels of the touched buckets keep their stored rows.
+        # Headline cards are recomputed only for panels whose headline or diffusion head the
+        # batch replaced; the other panels of the touched buckets keep their stored rows.
         card_codes = self.catalog.where(F.col("family").isin(HEADLINE, DIFFUSION)).select("code")
-        changed = incoming.join(F.broadcast(card_codes), "code", "left_semi").select("panel_id").distinct()
+        changed = (
+            winners.join(F.broadcast(card_codes), "code", "left_semi").select("panel_id").distinct()
+        )
         old_cards = tables.read(HEADLINE_KPIS, headline_kpis_schema(spark), touched)
         kept_cards = old_cards.join(changed, "panel_id", "left_anti")
         new_cards = headline_kpis(observations.join(changed, "panel_id", "left_semi"))
         cards = kept_cards.unionByName(new_cards).checkpoint()
 
+        # The heads go last: a batch that fails before them is recomputed whole on replay.
         tables.overwrite(OBSERVATIONS, observations, touched)
         tables.overwrite(SERIES_STATUS, status, touched)
         tables.overwrite(HEADLINE_KPIS, cards, touched)
