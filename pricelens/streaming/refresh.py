@@ -3,9 +3,9 @@
 Fetches are read as a file stream; every micro-batch is merged with ``foreachBatch`` into tables
 kept under one store folder:
 
-- the *head* tables hold the newest fetch of each source (flat series: a narrow summary; cube:
-  the fetch), chosen by (fetched_at, fetch_id), so a late or re-landed older fetch never
-  replaces a newer one;
+- the *head* tables hold the key of the newest fetch of each source (flat series, with a status
+  summary) or panel (cube), chosen by (fetched_at, fetch_id), so a late or re-landed older fetch
+  never replaces a newer one; no body is kept;
 - the derived tables (observations, status, headline cards, contribution ranking, category
   history) are patched for the sources and panels whose head a batch replaces.
 
@@ -65,7 +65,7 @@ SERIES_HEAD_SCHEMA = (
 OBSERVATION_SCHEMA = (
     "panel_id string, series_id string, family string, code int, period date, value double"
 )
-CUBE_HEAD_SCHEMA = "panel_id string, fetch_id bigint, fetched_at timestamp, body string"
+CUBE_HEAD_SCHEMA = "panel_id string, fetch_id bigint, fetched_at timestamp"
 CATEGORY_HISTORY_COLUMNS = (
     "panel_id", "category_name", "period", "rate", "weight", "rate_fetch_id", "weight_fetch_id",
 )
@@ -129,10 +129,6 @@ def _touched_buckets(df: DataFrame, buckets: int) -> list[int]:
     return sorted(r["b"] for r in rows)
 
 
-def _merge_heads(old: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    return newest_fetches(old.unionByName(incoming), keys)
-
-
 class SeriesRefresh:
     """Maintains the per-source head summaries, observations, status and headline cards.
 
@@ -214,7 +210,11 @@ def headline_kpis_schema(spark: SparkSession) -> StructType:
 
 
 class CubeRefresh:
-    """Maintains the newest cube fetch of each panel and its contribution ranking."""
+    """Maintains the newest cube fetch of each panel (its key only) and its contribution ranking.
+
+    A batch flattens only its own newest fetch per panel; panels whose head it replaces (or
+    re-delivers) get a new ranking, and a failed newest fetch removes the panel's ranking.
+    """
 
     def __init__(self, store: str, buckets: int = DEFAULT_BUCKETS):
         self.store = store
@@ -230,16 +230,29 @@ class CubeRefresh:
         if not touched:
             return
         old_heads = tables.read(CUBE_HEADS, CUBE_HEAD_SCHEMA, touched)
-        heads = _merge_heads(old_heads, incoming, ["panel_id"]).select(
-            "panel_id", "fetch_id", "fetched_at", "body"
-        ).checkpoint()
-        changed = incoming.select("panel_id")
-        cube = rate_and_weight_rows(
-            flatten_cube_bodies(heads.join(changed, "panel_id", "left_semi"), "fetch_id", "panel_id")
-        ).select(*CUBE_COLUMNS)
+        winners = (
+            incoming.join(
+                old_heads.select("panel_id", F.struct("fetched_at", "fetch_id").alias("_stored")),
+                "panel_id",
+                "left",
+            )
+            .where(
+                F.col("_stored").isNull() | (F.struct("fetched_at", "fetch_id") >= F.col("_stored"))
+            )
+            .drop("_stored")
+            .checkpoint()
+        )
+        heads = (
+            old_heads.join(winners.select("panel_id"), "panel_id", "left_anti")
+            .unionByName(winners.select("panel_id", "fetch_id", "fetched_at"))
+            .checkpoint()
+        )
+        cube = rate_and_weight_rows(flatten_cube_bodies(winners, "fetch_id", "panel_id")).select(
+            *CUBE_COLUMNS
+        )
         empty_ranking = top_contributions(spark.createDataFrame([], _cube_schema()))
         old = tables.read(CONTRIBUTIONS, empty_ranking.schema, touched)
-        ranking = old.join(changed, "panel_id", "left_anti").unionByName(
+        ranking = old.join(winners.select("panel_id"), "panel_id", "left_anti").unionByName(
             top_contributions(cube).select(*RANKING_COLUMNS)
         ).checkpoint()
         tables.overwrite(CONTRIBUTIONS, ranking, touched)
