@@ -379,24 +379,24 @@ def _series_refresh(spark, root, name):
 
 def refresh_observations_stream(spark, root):
     store = _series_refresh(spark, root, "observations")
-    return rf.read_maintained(spark, store, rf.OBSERVATIONS)
+    return rf.read_maintained(spark, store, rf.OBSERVATIONS).select(*sf.OBSERVATION_COLUMNS)
 
 
 def refresh_status_stream(spark, root):
     store = _series_refresh(spark, root, "status")
-    return rf.read_maintained(spark, store, rf.SERIES_STATUS)
+    return rf.read_maintained(spark, store, rf.SERIES_STATUS).select(*sf.STATUS_COLUMNS)
 
 
 def refresh_kpis_stream(spark, root):
     store = _series_refresh(spark, root, "kpis")
-    return rf.read_maintained(spark, store, rf.HEADLINE_KPIS)
+    return rf.read_maintained(spark, store, rf.HEADLINE_KPIS).select(*hd.KPI_COLUMNS)
 
 
 def refresh_contributions_stream(spark, root):
     store = _run_refresh(
         spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, lambda s: rf.CubeRefresh(s), "contributions"
     )
-    return rf.read_maintained(spark, store, rf.CONTRIBUTIONS)
+    return rf.read_maintained(spark, store, rf.CONTRIBUTIONS).select(*bk.RANKING_COLUMNS)
 
 
 def refresh_category_history_stream(spark, root):

@@ -20,6 +20,11 @@ from pricelens.operators.series import (
 from pricelens.sources.tables import small_dimension
 
 HEADLINE, DIFFUSION = "headline", "diffusion"
+KPI_COLUMNS = (
+    "panel_id", "period", "rate", "prev_rate", "rate_change", "rate_direction", "rate_band", "c12",
+    "prev_c12", "c12_change", "c12_direction", "c12_band", "cyear", "cyear_year", "diffusion",
+    "diffusion_period", "diffusion_change", "diffusion_direction",
+)
 # The diffusion chart's reference level: half of the basket items rising.
 DIFFUSION_REFERENCE_LEVEL = 50.0
 

@@ -27,6 +27,10 @@ JSON_ARRAY_TEXT = r"(?s)^\s*\[.*\]\s*$"
 FAILED, BAD_DATE, DUPLICATE_MONTH, EMPTY = "failed", "bad_date", "duplicate_month", "empty"
 
 OBSERVATION_COLUMNS = ("panel_id", "series_id", "family", "code", "period", "value")
+STATUS_COLUMNS = (
+    "panel_id", "code", "series_id", "status", "fetch_id", "fetched_at", "n_values", "n_dropped",
+    "last_period",
+)
 
 
 def with_entries(fetches: DataFrame) -> DataFrame:

@@ -177,9 +177,8 @@ class SeriesRefresh:
         old_observations = tables.read(OBSERVATIONS, OBSERVATION_SCHEMA, touched)
         observations = (
             old_observations.join(winners.select(*source), source, "left_anti")
-            .unionByName(
-                observations_from_heads(winners, self.catalog).select(*OBSERVATION_COLUMNS)
-            )
+            .unionByName(observations_from_heads(winners, self.catalog))
+            .select(*OBSERVATION_COLUMNS)
             .checkpoint()
         )
         status = status_from_summary(heads, self.catalog)
@@ -193,7 +192,7 @@ class SeriesRefresh:
         old_cards = tables.read(HEADLINE_KPIS, headline_kpis_schema(spark), touched)
         kept_cards = old_cards.join(changed, "panel_id", "left_anti")
         new_cards = headline_kpis(observations.join(changed, "panel_id", "left_semi"))
-        cards = kept_cards.unionByName(new_cards).checkpoint()
+        cards = kept_cards.unionByName(new_cards).select(*new_cards.columns).checkpoint()
 
         # The heads go last: a batch that fails before them is recomputed whole on replay.
         tables.overwrite(OBSERVATIONS, observations, touched)
@@ -252,9 +251,12 @@ class CubeRefresh:
         )
         empty_ranking = top_contributions(spark.createDataFrame([], _cube_schema()))
         old = tables.read(CONTRIBUTIONS, empty_ranking.schema, touched)
-        ranking = old.join(winners.select("panel_id"), "panel_id", "left_anti").unionByName(
-            top_contributions(cube).select(*RANKING_COLUMNS)
-        ).checkpoint()
+        ranking = (
+            old.join(winners.select("panel_id"), "panel_id", "left_anti")
+            .unionByName(top_contributions(cube))
+            .select(*RANKING_COLUMNS)
+            .checkpoint()
+        )
         tables.overwrite(CONTRIBUTIONS, ranking, touched)
         tables.overwrite(CUBE_HEADS, heads, touched)
 
