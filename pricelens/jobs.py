@@ -35,6 +35,7 @@ from pricelens.sources.tables import (
     read_cube_fetches,
     read_series_fetches,
     read_targets,
+    shared_checkpoint_folder,
 )
 from pricelens.streaming import refresh as rf
 
@@ -345,16 +346,8 @@ def regional_c12_quantiles_approx(spark, root):
 
 # Refresh streams ----------------------------------------------------------------------------
 
-def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
-    folder = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; refresh jobs keep their state there")
-    return folder.rstrip("/")
-
-
 def _run_refresh(spark, root, table: str, schema: str, handler_for, name: str) -> str:
-    run = f"{shared_folder(spark)}/pricelens-{name}-{uuid.uuid4().hex}"
+    run = f"{shared_checkpoint_folder(spark)}/pricelens-{name}-{uuid.uuid4().hex}"
     # The landed table is one Parquet file in ``root``; the file source watches the folder and
     # picks that table's files by name.
     stream = (

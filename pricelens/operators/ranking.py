@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.sources.tables import shared_checkpoint_folder
+
 
 
 def rank_within(
@@ -26,6 +28,7 @@ def rank_within(
     group_size: str = "group_size",
 ) -> DataFrame:
     """Add ``rank`` (1..n without gaps within each group, in ``order``) and ``group_size`` (n)."""
+    shared_checkpoint_folder(df.sparkSession)
     keys = [F.col(group).asc(), *order]
     ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
     # Numbered slices are written to the shared checkpoint folder: the counts and the final

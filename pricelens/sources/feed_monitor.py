@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pricelens.functions.columns import utc_month
 from pricelens.sources.fetches import dedupe_fetches
 from pricelens.sources.series_feed import parse_fetch_bodies, rows_where
+from pricelens.sources.tables import shared_checkpoint_folder
 
 SOURCE = ("panel_id", "code")
 DAY_MICROS = 86_400_000_000
@@ -101,6 +102,7 @@ def series_revisions(fetches: DataFrame) -> DataFrame:
     with a running maximum chunked by fetch day, then meets the predecessor's values in a join
     keyed by fetch id; the two bodies are compared row-locally as period maps.
     """
+    shared_checkpoint_folder(fetches.sparkSession)
     parsed = parse_fetch_bodies(dedupe_fetches(fetches))
     usable = rows_where(
         parsed, F.col("reason").isNull(), ["fetch_id", *SOURCE, "fetched_at", "kept"]

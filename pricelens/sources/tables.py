@@ -76,3 +76,18 @@ def catalog_rows(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list
     if len(rows) > max_rows:
         raise ValueError(f"catalog holds more than {max_rows} series")
     return rows
+
+
+def shared_checkpoint_folder(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
+
+    ``DataFrame.checkpoint`` writes there; the SparkContext is pointed at the configured folder
+    when it has none yet. Without a configured folder the jobs that cut lineage cannot run.
+    """
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        raise RuntimeError("spark.checkpoint.dir is not set; this job writes intermediates there")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return folder.rstrip("/")

@@ -37,6 +37,7 @@ from pricelens.sources.cube_feed import (
     WEIGHT_VARIABLE,
 )
 from pricelens.sources.fetches import dedupe_fetches, newest_fetches
+from pricelens.sources.tables import shared_checkpoint_folder
 from pricelens.sources.series_feed import (
     HEAD_SUMMARY_COLUMNS,
     OBSERVATION_COLUMNS,
@@ -96,6 +97,9 @@ class _BucketStore:
     store: str
     buckets: int
 
+    def __post_init__(self) -> None:
+        shared_checkpoint_folder(self.spark)
+
     def read(self, table: str, schema: str | StructType, touched: list[int]) -> DataFrame:
         """Rows of the touched buckets (markers dropped); empty before the first write."""
         path = table_location(self.store, table)
