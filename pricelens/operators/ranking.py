@@ -3,8 +3,8 @@
 ``row_number().over(Window.partitionBy(group))`` sends a whole group to one task. Ranking all
 panels of a month is such a case: the number of panels grows with the data, and one month is one
 group. Here the rows are range-partitioned on (group, order), which splits a large group over many
-tasks, each task numbers its own contiguous slice, and a small table of per-slice counts turns the
-local numbers into exact ranks. The order must be total (end it with a unique column), so the
+tasks, each task sorts and numbers its own contiguous slice, and a small table of per-slice counts
+turns the local numbers into exact ranks. The order must be total (end it with a unique column), so the
 result is deterministic and survives task retries. Groups themselves should be few (months).
 Building the result runs one job (the numbered slices are checkpointed).
 """
@@ -30,12 +30,18 @@ def rank_within(
     """Add ``rank`` (1..n without gaps within each group, in ``order``) and ``group_size`` (n)."""
     shared_checkpoint_folder(df.sparkSession)
     keys = [F.col(group).asc(), *order]
-    ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id())
-    # Numbered slices are written to the shared checkpoint folder: the counts and the final
-    # join both read them, and slice numbers must not be recomputed differently after a failure.
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice").orderBy(*keys))
-    ).checkpoint()
+    # Each range slice is sorted in place and its rows numbered in that order; the numbers are
+    # written to the shared checkpoint folder, so the counts and the final join read the same
+    # numbers and a retried task cannot renumber them.
+    numbered = (
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_id", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    local = numbered.withColumn("_slice", F.shiftright("_id", 33)).withColumn(
+        "_local", F.col("_id") - F.shiftleft(F.col("_slice"), 33) + F.lit(1)
+    )
     counts = local.groupBy(group, "_slice").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first_local")
     )
@@ -58,5 +64,5 @@ def rank_within(
     ranked = local.join(F.broadcast(offsets), [group, "_slice"])
     position = F.col("_before") + F.col("_local") - F.col("_first_local") + F.lit(1)
     return ranked.withColumn(rank, position.cast("int")).drop(
-        "_slice", "_local", "_before", "_first_local"
+        "_id", "_slice", "_local", "_before", "_first_local"
     )
