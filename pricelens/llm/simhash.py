@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.llm.components import connected_components
@@ -30,6 +30,10 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 HASH_SEED = 42
 BUCKET_MEMBERS = 4096
+#: With this step through the vectors, masks over few positions still hold a fair share of them.
+SPREAD = 4
+#: A bucket with so few free bits is always compared whole: it has at most 4,096 different members.
+SMALL_FREE_BITS = 12
 _ALL_BITS = (1 << 64) - 1
 
 
@@ -78,29 +82,29 @@ def near_fingerprints(
     ``fingerprints`` has one column of distinct longs. A link joins two members of one chain of near
     fingerprints, so the components are those of the full graph though most of its edges are left out.
     """
-    links, free = None, [0]
-    rows = fingerprints.select(F.col(fingerprints.columns[0]).alias("f"), F.lit(0).alias("cover"))
-    while True:
-        # A cover is the mask that the members of a bucket agree on; each level covers the rest.
-        choices = [
-            F.when(F.col("cover") == i, F.array(*[_bucket(cover | m, n) for n, m in enumerate(masks_of)]))
-            for i, (cover, masks_of) in enumerate((c, covering_masks(_ALL_BITS & ~c, max_bits)) for c in free)
+    spark = fingerprints.sparkSession
+    rows = fingerprints.select(F.col(fingerprints.columns[0]).alias("f"), F.lit(0).cast("long").alias("cover"))
+    links, covers = None, [0]
+    while covers:
+        # A cover is the mask that the members of a bucket agree on; each turn covers the bits it leaves free.
+        masks = [
+            (cover, _signed(cover & _ALL_BITS | mask))
+            for cover in covers
+            for mask in covering_masks(~cover & _ALL_BITS, max_bits)
         ]
-        keyed = rows.select("f", F.explode(F.coalesce(*choices)).alias("b")).select("f", "b.*").distinct()
+        keyed = rows.join(F.broadcast(spark.createDataFrame(masks, "cover long, mask long")), "cover").select(
+            "f", F.xxhash64("mask", F.col("f").bitwiseAND(F.col("mask"))).alias("key"), F.col("mask").alias("cover")
+        )
         compared = stored(
-            keyed.repartition("key", "cover").sortWithinPartitions("key", "cover", "f").mapInArrow(
+            keyed.distinct().repartition("key", "cover").sortWithinPartitions("key", "cover", "f").mapInArrow(
                 _comparer(max_bits, bucket_members), "a bigint, b bigint, cover bigint"
             )
         )
         found = compared.where("b is not null").select("a", "b").distinct()
         links = found if links is None else links.union(found)
-        waiting = compared.where("b is null").select("a", "cover").distinct()
-        covers = [row[0] for row in waiting.select("cover").distinct().collect()]
-        if not covers:
-            return links
-        free = [c & _ALL_BITS for c in covers]
-        number = F.coalesce(*[F.when(F.col("cover") == c, F.lit(i)) for i, c in enumerate(covers)])
-        rows = waiting.select(F.col("a").alias("f"), number.alias("cover"))
+        rows = compared.where("b is null").select(F.col("a").alias("f"), "cover").distinct()
+        covers = [row[0] for row in rows.select("cover").distinct().collect()]
+    return links
 
 
 def covering_masks(positions: int, max_bits: int) -> list[int]:
@@ -108,17 +112,13 @@ def covering_masks(positions: int, max_bits: int) -> list[int]:
     vectors = (1 << (max_bits + 1)) - 1
     bits = [i for i in range(64) if positions >> i & 1]
     return [
-        sum(1 << bit for n, bit in enumerate(bits) if (n % vectors + 1 & table).bit_count() & 1)
+        sum(1 << bit for n, bit in enumerate(bits) if (n * SPREAD % vectors + 1 & table).bit_count() & 1)
         for table in range(1, vectors + 1)
     ]
 
 
-def _bucket(mask: int, table: int) -> Column:
-    signed = mask - (1 << 64) if mask >> 63 else mask
-    return F.struct(
-        F.xxhash64(F.lit(table), F.col("f").bitwiseAND(F.lit(signed).cast("long"))).alias("key"),
-        F.lit(signed).cast("long").alias("cover"),
-    )
+def _signed(mask: int) -> int:
+    return mask - (1 << 64) if mask >> 63 else mask
 
 
 def _fingerprinter(shingle_words: int) -> Callable:
@@ -174,7 +174,7 @@ def _comparer(max_bits: int, bucket_members: int) -> Callable:
             last = (rows[1:] == rows[1:, -1:]).all(axis=0)
             complete, rest = rows[:, ~last], rows[:, last]
             yield from _bucket_links(complete, max_bits, bucket_members, emit)
-            if rest.shape[1] > bucket_members:
+            if rest.shape[1] > bucket_members and _free_bits(rest[2, :1])[0] > SMALL_FREE_BITS:
                 passing = rest[1:, 0].copy()
                 yield emit(rest[0], None, rest[2])
                 rest = rest[:, :0]
@@ -191,7 +191,7 @@ def _bucket_links(rows: np.ndarray, max_bits: int, bucket_members: int, emit: Ca
     change = np.flatnonzero((rows[1:, 1:] != rows[1:, :-1]).any(axis=0)) + 1
     edges = np.concatenate(([0], change, [len(f)]))
     sizes = np.repeat(np.diff(edges), np.diff(edges))
-    large = sizes > bucket_members
+    large = (sizes > bucket_members) & (_free_bits(rows[2]) > SMALL_FREE_BITS)
     if large.any():
         yield emit(f[large], None, rows[2, large])
     bucket_end = np.repeat(edges[1:], np.diff(edges))
@@ -206,6 +206,10 @@ def _bucket_links(rows: np.ndarray, max_bits: int, bucket_members: int, emit: Ca
         yield emit(f[moved], f[root[moved]], None)
 
 
+def _free_bits(covers: np.ndarray) -> np.ndarray:
+    return 64 - np.bitwise_count(covers.view(np.uint64)).astype(np.int64)
+
+
 def _join_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Merge the trees of each pair (a, b) in place; every node then points at its root."""
     while len(a):
