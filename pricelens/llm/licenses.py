@@ -58,14 +58,14 @@ LICENSES = (
     ("zlib", "zlib", "zlib", r"zlib(?: libpng)? license"),
 )
 
-#: How a text refers to a license: priority, confidence and the words around the name.
+#: How a text refers to a license: priority, confidence, a keyword if it isn't the license's, and the words.
 REFERENCES = (
-    (3, 1.0, "identifier", r"spdx license identifier {spdx}"),
-    (3, 0.95, "grant", r"(?:licensed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}"),
-    (3, 0.9, "subject", r"(?:subject to|governed by|covered by|permitted by|in accordance with) (?:the )?(?:terms of )?(?:the )?{name}"),
-    (3, 0.9, "use", r"(?:use|used|copied|redistributed|modified) (?:it |this )?under (?:the )?(?:terms of )?(?:the )?{name}"),
-    (2, 0.8, "field", r"license[sd]? {name}"),
-    (1, 0.6, "name", r"{name}"),
+    (3, 1.0, "spdx", r"spdx license identifier {spdx}"),
+    (3, 0.95, None, r"(?:licensed|released|distributed|published|available|provided|shared) under (?:the )?(?:terms of )?(?:the )?{name}"),
+    (3, 0.9, None, r"(?:subject to|governed by|covered by|permitted by|in accordance with) (?:the )?(?:terms of )?(?:the )?{name}"),
+    (3, 0.9, None, r"(?:use|used|copied|redistributed|modified) (?:it |this )?under (?:the )?(?:terms of )?(?:the )?{name}"),
+    (2, 0.8, None, r"license[sd]? {name}"),
+    (1, 0.6, None, r"{name}"),
 )
 
 #: Signatures of license texts that need not name their license: label, keyword, words.
@@ -96,8 +96,8 @@ class Rule(NamedTuple):
 def signature_rules() -> list[Rule]:
     """All rules in order: every way to refer to every license, then the passages of license texts."""
     named = [
-        Rule(label, keyword, priority, confidence, f" {form.format(name=name, spdx=spdx)}(?= )")
-        for (priority, confidence, _, form), (label, keyword, spdx, name) in product(REFERENCES, LICENSES)
+        Rule(label, own_keyword or keyword, priority, confidence, f" {form.format(name=name, spdx=spdx)}(?= )")
+        for (priority, confidence, own_keyword, form), (label, keyword, spdx, name) in product(REFERENCES, LICENSES)
     ]
     return named + [Rule(label, keyword, 2, 0.85, f" {words}(?= )") for label, keyword, words in PASSAGES]
 

@@ -184,7 +184,7 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
     while len(bad) and not bad.all():
         before, best, gained = np.log2(bad.mean()), None, 1e-9
         for f, name in enumerate(FEATURES):
-            for threshold in np.unique(np.quantile(values[bad, f], np.linspace(0, 1, THRESHOLDS))):
+            for threshold in _thresholds(values[bad, f], values[~bad, f]):
                 for above in (True, False):
                     inside = values[:, f] > threshold if above else values[:, f] <= threshold
                     hits = (inside & bad).sum()
@@ -199,6 +199,13 @@ def _grow(values: np.ndarray, bad: np.ndarray) -> list[Condition]:
     return rule
 
 
+def _thresholds(bad: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Halfway points between neighbouring quantiles of both kinds of examples."""
+    steps = np.linspace(0, 1, THRESHOLDS)
+    marks = np.unique(np.concatenate((np.quantile(bad, steps), np.quantile(good, steps))))
+    return (marks[1:] + marks[:-1]) / 2
+
+
 def _prune(rule: list[Condition], values: np.ndarray, bad: np.ndarray) -> tuple[list[Condition], float, int]:
     """The beginning of ``rule`` that does best on unseen examples, its smoothed precision and coverage."""
     choices = []
