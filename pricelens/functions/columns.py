@@ -11,11 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An optional sign, digits, at most one dot and at least one digit ("0.5", "-.5", "5.", "+12").
-NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
+NUMERIC_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)\z"
 # Day/month/four-digit year with one- or two-digit day and month ("1/3/2024", "01/03/2024").
-DAY_MONTH_YEAR_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+DAY_MONTH_YEAR_TEXT = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}\z"
 # A six-digit yyyyMM period key of the category cube ("202403").
-YEAR_MONTH_KEY = r"^[0-9]{6}$"
+YEAR_MONTH_KEY = r"^[0-9]{6}\z"
 # Leading and trailing white space in the Unicode sense (no-break space included).
 OUTER_WHITE_SPACE = r"(?U)^\s+|\s+$"
 # Name of the all-items row of the basket, with the composed letter U+00CD.

@@ -348,13 +348,9 @@ def regional_c12_quantiles_approx(spark, root):
 
 def _run_refresh(spark, root, table: str, schema: str, handler_for, name: str) -> str:
     run = f"{shared_checkpoint_folder(spark)}/pricelens-{name}-{uuid.uuid4().hex}"
-    # The landed table is one Parquet file in ``root``; the file source watches the folder and
-    # picks that table's files by name.
-    stream = (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}*.parquet")
-        .parquet(root)
-    )
+    # A file source watches a folder or a pattern. Written as a pattern, the path fits the landed table
+    # whether it is a single file or a folder of part files.
+    stream = spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{table}.parque[t]")
     query = rf.start_refresh(
         stream, handler_for(f"{run}/store"), f"{run}/checkpoint", {"availableNow": True}
     )

@@ -189,7 +189,7 @@ def rank_contributions(basket: DataFrame) -> DataFrame:
     largest = F.max("contribution").over(per_level)
     relative = F.when(
         rounded(largest) > 0,
-        rounded(F.col("contribution") / largest * F.lit(RELATIVE_SIZE_SCALE)).cast("int"),
+        rounded(F.col("contribution") / largest * F.lit(RELATIVE_SIZE_SCALE)).try_cast("int"),
     ).otherwise(F.lit(0))
     share = F.when(
         rounded("total") != 0, F.col("contribution") / F.abs(F.col("total")) * F.lit(100.0)

@@ -18,7 +18,6 @@ from pricelens.operators.series import (
     trailing_compound,
     whole_year_compound,
 )
-from pricelens.sources.tables import small_dimension
 
 FAMILY_KEY = ("panel_id", "family")
 MEDIAN_SERIES = "median"
@@ -97,7 +96,7 @@ def with_leader(cells: DataFrame, catalog: DataFrame) -> DataFrame:
     """Add ``leader``: per panel and family, the series with the greatest value in the family's
     last panel month, ties to the smaller catalog ordinal (a window, no second pass)."""
     with_ordinal = cells.join(
-        small_dimension(catalog.select("series_id", "ordinal")), "series_id", "left"
+        catalog.select("series_id", "ordinal"), "series_id", "left"
     )
     family = Window.partitionBy(*FAMILY_KEY)
     is_last = F.col("period") == F.max("period").over(family)
@@ -111,7 +110,7 @@ def with_leader(cells: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def _with_ordinal(observations: DataFrame, catalog: DataFrame) -> DataFrame:
-    return observations.join(small_dimension(catalog.select("series_id", "ordinal")), "series_id")
+    return observations.join(catalog.select("series_id", "ordinal"), "series_id")
 
 
 def _leader():

@@ -20,7 +20,6 @@ from pricelens.operators.panel import (
 )
 from pricelens.operators.series import trailing_compound, trailing_mean
 from pricelens.plans.headline import HEADLINE, family_rows
-from pricelens.sources.tables import small_dimension
 
 CLASSIFICATION, CORE = "classification", "core"
 METRICS = ("rate", "c12", "cyear")
@@ -144,7 +143,7 @@ def core_trends(observations: DataFrame, n: int = 36, n_year: int = 48) -> DataF
 def core_snapshot(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     cells = _snapshot_cells(core_metrics(observations)).where(F.col("rate_period").isNotNull())
     described = cells.join(
-        small_dimension(catalog.select("series_id", "description")), "series_id", "left"
+        catalog.select("series_id", "description"), "series_id", "left"
     )
     description = F.when(
         F.col("series_id") == MEDIAN_SERIES, F.lit(MEDIAN_DESCRIPTION)

@@ -17,7 +17,6 @@ from pricelens.operators.series import (
     trailing_compound,
     trailing_mean,
 )
-from pricelens.sources.tables import small_dimension
 
 HEADLINE, DIFFUSION = "headline", "diffusion"
 KPI_COLUMNS = (
@@ -120,7 +119,7 @@ def headline_12m_rows(observations: DataFrame, n: int = 48) -> DataFrame:
 
 def headline_12m(observations: DataFrame, targets: DataFrame, n: int = 48) -> DataFrame:
     rows = headline_12m_rows(observations, n).withColumn("year", F.year("period"))
-    with_targets = rows.join(small_dimension(targets), "year", "left")
+    with_targets = rows.join(targets, "year", "left")
     return with_targets.select(
         "panel_id",
         "period",
@@ -138,7 +137,7 @@ def target_bands(observations: DataFrame, targets: DataFrame, n: int = 48) -> Da
     spans = rows.groupBy("panel_id", F.year("period").alias("year")).agg(
         F.min("period").alias("first_period"), F.max("period").alias("last_period")
     )
-    return spans.join(small_dimension(targets), "year").select(
+    return spans.join(targets, "year").select(
         "panel_id",
         F.col("year").cast("int").alias("year"),
         "first_period",
@@ -201,7 +200,7 @@ def target_band_status(observations: DataFrame, targets: DataFrame) -> DataFrame
     """Month by month, whether each panel's 12-month headline rate is below, inside or above
     the year's target band."""
     rows = headline_with_c12(observations).where(F.col("c12").isNotNull())
-    joined = rows.withColumn("year", F.year("period")).join(small_dimension(targets), "year")
+    joined = rows.withColumn("year", F.year("period")).join(targets, "year")
     low = F.col("target") - F.col("tolerance")
     high = F.col("target") + F.col("tolerance")
     return joined.select(
@@ -213,7 +212,7 @@ def target_band_status(observations: DataFrame, targets: DataFrame) -> DataFrame
 def annual_target_check(observations: DataFrame, targets: DataFrame) -> DataFrame:
     """Each panel's calendar-year headline close against that year's target band."""
     closes = annual_close(family_rows(observations, HEADLINE))
-    joined = closes.join(small_dimension(targets), "year")
+    joined = closes.join(targets, "year")
     low = F.col("target") - F.col("tolerance")
     high = F.col("target") + F.col("tolerance")
     return joined.select(

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import band, months_between_periods, percent_label
 from pricelens.operators.series import rolling_compound
-from pricelens.sources.tables import small_dimension
 
 
 def describe_series(observations: DataFrame, catalog: DataFrame) -> DataFrame:
     """Catalog family, ordinal and description ('' when missing) of every series present."""
     present = observations.select("panel_id", "series_id").distinct()
-    cat = small_dimension(catalog.select("series_id", "family", "ordinal", "description"))
+    cat = catalog.select("series_id", "family", "ordinal", "description")
     return present.join(cat, "series_id").select(
         "panel_id", "series_id", "family", "ordinal",
         F.coalesce(F.col("description"), F.lit("")).alias("description"),

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_decimal, parse_month
 from pricelens.sources.fetches import dedupe_fetches, newest_fetches
-from pricelens.sources.tables import catalog_rows, small_dimension
+from pricelens.sources.tables import catalog_rows
 
 # Declared payload schema; bodies are never read with an inferred schema.
 SERIES_PAYLOAD_SCHEMA = "array<struct<data:string, valor:string>>"
@@ -124,7 +124,7 @@ def observations_from_heads(heads: DataFrame, catalog: DataFrame) -> DataFrame:
     (windows and aggregates keyed by the panel) then runs without another shuffle, and a panel
     holds at most one history per catalog series, however many fetches it had.
     """
-    cat = small_dimension(catalog.select("code", "series_id", "family"))
+    cat = catalog.select("code", "series_id", "family")
     rows = explode_kept(heads.join(cat, "code"), "panel_id", "series_id", "family", "code")
     return rows.repartition("panel_id")
 
@@ -217,7 +217,7 @@ def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFra
     One aggregation keyed by (panel, series, month) with map-side partial combine.
     """
     rows = parse_series_payloads(fetches)
-    cat = small_dimension(catalog.select("code", "series_id"))
+    cat = catalog.select("code", "series_id")
     return (
         rows.join(cat, "code")
         .groupBy("panel_id", "series_id", "period")

@@ -27,8 +27,8 @@ CUBE_FETCH_SCHEMA = (
     "landed_at timestamp, http_status int, body string"
 )
 
-# Largest dimension table that is shipped whole to every task instead of being shuffled.
-MAX_BROADCAST_ROWS = 100_000
+# Most catalog rows that a plan may enumerate.
+MAX_CATALOG_ROWS = 100_000
 
 
 def table_path(root: str, name: str) -> str:
@@ -59,18 +59,7 @@ def read_targets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a dimension table for broadcast once its row count is checked to be small.
-
-    Catalogs and target tables hold tens of rows and do not grow with the feeds. The count is a
-    cheap job over a tiny table; above ``max_rows`` the table is left to a shuffle join.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def catalog_rows(catalog: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> list:
+def catalog_rows(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list:
     """The catalog as driver-side rows, for plans that enumerate its series (size-checked)."""
     rows = catalog.limit(max_rows + 1).collect()
     if len(rows) > max_rows:

@@ -105,7 +105,9 @@ class _BucketStore:
         path = table_location(self.store, table)
         try:
             df = self.spark.read.parquet(path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return self.spark.createDataFrame([], schema)
         cols = [c.strip().split(" ")[0] for c in schema.split(",")] if isinstance(schema, str) else schema.fieldNames()
         return df.where(F.col(BUCKET).isin(touched) & F.col("panel_id").isNotNull()).select(*cols)
