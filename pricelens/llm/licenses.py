@@ -44,6 +44,8 @@ LICENSES = (
     ("gpl-3.0", "general", "gpl 3 0", r"(?:gnu )?general public license (?:version |v )?3(?: 0)?"),
     ("gpl-2.0", "gpl", "gpl 2 0 only", r"(?:gnu )?gpl ?(?:version |v ?)?2(?: 0)?"),
     ("gpl-3.0", "gpl", "gpl 3 0 only", r"(?:gnu )?gpl ?(?:version |v ?)?3(?: 0)?"),
+    ("gpl-2.0", "gplv2", "gpl 2 0 or later", r"(?:gnu )?gplv2"),
+    ("gpl-3.0", "gplv3", "gpl 3 0 or later", r"(?:gnu )?gplv3"),
     ("isc", "isc", "isc", r"isc license"),
     ("lgpl-2.1", "lesser", "lgpl 2 1", r"(?:gnu )?lesser general public license (?:version |v )?2(?: 1)?"),
     ("lgpl-3.0", "lesser", "lgpl 3 0", r"(?:gnu )?lesser general public license (?:version |v )?3(?: 0)?"),
@@ -80,7 +82,11 @@ PASSAGES = (
     ("all-rights-reserved", "reserved", r"all rights reserved"),
 )
 
-_GATE = r" (?:\w*licen[sc]\w*|spdx|permission|redistribution|warranty|domain|reserved|gpl|wtfpl|cc0|cc) "
+#: A text without any of these words matches no rule.
+_GATE = (
+    r" (?:\w*licen[sc]\w*|spdx|permission|redistribution|warranty|domain|reserved"
+    r"|bsd|cc|cc0|cddl|creative|eupl|gpl|gplv2|gplv3|wtfpl) "
+)
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPAN = "struct<start:int,stop:int,priority:int,confidence:double,label:string>"
 

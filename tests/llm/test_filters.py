@@ -46,11 +46,13 @@ def test_licenses_and_phrases(spark, no_documents):
     rows = [
         (1, "Licensed under the Apache License, Version 2.0. MIT License"), (2, None), (3, ""),
         (4, "mit Lizenz und mit dem Rad"), (5, "SPDX-License-Identifier: MPL-2.0"), (6, "mit license mit license"),
+        (7, "GPLv3, the modified BSD and Creative Commons Attribution 4.0"),
     ]
     documents = spark.createDataFrame(rows, "doc_id long, text string")
     found = {r.doc_id: r for r in license_scan(documents, {"mit license": "mit"}).collect()}
     labels = {i: [d.label for d in r.detections] for i, r in found.items()}
-    assert labels == {1: ["apache-2.0", "mit"], 2: [], 3: [], 4: [], 5: ["mpl-2.0"], 6: ["mit", "mit"]}
+    assert labels == {1: ["apache-2.0", "mit"], 2: [], 3: [], 4: [], 5: ["mpl-2.0"], 6: ["mit", "mit"],
+                      7: ["gpl-3.0", "bsd-3-clause", "cc-by"]}
     places = {i: tuple(r.phrase_places[0])[1:] for i, r in found.items()}
     assert places[1] == (1, 8, 8) and places[6] == (2, 0, 2) and places[4] == (0, None, None)
     assert found[2].n_words == 0 and found[4].n_words == 6
