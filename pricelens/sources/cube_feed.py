@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_number, parse_period_key
-from pricelens.sources.fetches import dedupe_fetches, newest_fetches
-from pricelens.sources.series_feed import JSON_ARRAY_TEXT
+from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array
 
 # Declared payload schema; unknown fields and further classifications are ignored.
 CUBE_PAYLOAD_SCHEMA = (
@@ -50,11 +49,9 @@ def flatten_cube_bodies(fetches: DataFrame, *keep: str) -> DataFrame:
     The body is parsed once in its own projection; the outer generator and the filter after it
     keep the optimizer from pushing a second parse below that projection.
     """
-    parsed = fetches.select(
-        *keep, "body", F.from_json(F.col("body"), CUBE_PAYLOAD_SCHEMA).alias("_parsed")
-    )
-    p = F.col("_parsed")
-    ok = F.col("body").rlike(JSON_ARRAY_TEXT) & p.isNotNull() & ~F.exists(p, lambda v: v.isNull())
+    parsed = fetches.select(*keep, parse_json_array("body", CUBE_PAYLOAD_SCHEMA).alias("_parsed"))
+    p = F.col("_parsed.items")
+    ok = p.isNotNull() & ~F.exists(p, lambda v: v.isNull())
     variables = parsed.select(*keep, F.explode_outer(F.when(ok, p)).alias("v")).where(
         F.col("v").isNotNull()
     )

@@ -15,6 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def parse_json_array(body: str, schema: str) -> Column:
+    """The column ``body`` as a struct whose ``items`` are the elements of the JSON array it holds.
+
+    ``items`` is null unless the whole text is one array. Read on its own, a lone object would count as an
+    array of one, and anything after the array would be ignored; as a field of an object neither can happen.
+    """
+    wrapped = F.concat(F.lit('{"items":'), F.col(body), F.lit("}"))
+    return F.from_json(wrapped, f"struct<items:{schema}>", {"allowSingleQuotes": "false"})
+
+
 def dedupe_fetches(fetches: DataFrame) -> DataFrame:
     """One row per ``fetch_id``; copies of a fetch are equal in every column, so any one is kept.
 

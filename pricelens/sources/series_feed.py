@@ -15,13 +15,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_decimal, parse_month
-from pricelens.sources.fetches import dedupe_fetches, newest_fetches
-from pricelens.sources.tables import catalog_rows
+from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array
 
 # Declared payload schema; bodies are never read with an inferred schema.
 SERIES_PAYLOAD_SCHEMA = "array<struct<data:string, valor:string>>"
-# A JSON array at the top level (the JSON reader would otherwise wrap a lone object in an array).
-JSON_ARRAY_TEXT = r"(?s)^\s*\[.*\]\s*$"
 
 # Reasons a fetch gives no rows, in the order they are checked.
 FAILED, BAD_DATE, DUPLICATE_MONTH, EMPTY = "failed", "bad_date", "duplicate_month", "empty"
@@ -36,9 +33,9 @@ STATUS_COLUMNS = (
 def with_entries(fetches: DataFrame) -> DataFrame:
     """Add ``entries``: each body is parsed once, in its own projection, which the optimizer
     keeps apart because the parse is expensive and used several times downstream."""
-    parsed = fetches.withColumn("_parsed", F.from_json(F.col("body"), SERIES_PAYLOAD_SCHEMA))
-    p = F.col("_parsed")
-    ok = F.col("body").rlike(JSON_ARRAY_TEXT) & p.isNotNull() & ~F.exists(p, lambda e: e.isNull())
+    parsed = fetches.withColumn("_parsed", parse_json_array("body", SERIES_PAYLOAD_SCHEMA))
+    p = F.col("_parsed.items")
+    ok = p.isNotNull() & ~F.exists(p, lambda e: e.isNull())
     return parsed.withColumn("entries", F.when(ok, p)).drop("_parsed")
 
 
@@ -176,14 +173,11 @@ def status_from_summary(
     ``summary`` holds one :func:`head_summary` row per source; ``panels`` (one ``panel_id``
     column) defaults to the panels of ``summary``.
     """
-    codes = [(r["code"], r["series_id"]) for r in catalog_rows(catalog.select("code", "series_id"))]
-    listed = F.array(
-        *[F.struct(F.lit(c).cast("int").alias("code"), F.lit(s).alias("series_id")) for c, s in codes]
-    )
+    # The result holds every panel with every catalog series, so this product is as large as the result.
     expected = (
         (summary if panels is None else panels).select("panel_id")
         .distinct()
-        .select("panel_id", F.inline(listed))
+        .crossJoin(catalog.select(F.col("code").cast("int").alias("code"), "series_id"))
         .withColumn("listed", F.lit(True))
     )
     both = expected.join(summary, ["panel_id", "code"], "full_outer")

@@ -1,4 +1,4 @@
-"""Readers for the landed tables and helpers for small dimension tables.
+"""Readers for the landed tables.
 
 The landed feeds are Parquet tables named after their content (``series_fetches``,
 ``cube_fetches``, ``series_catalog``, ``rate_targets``) under one folder. Readers only declare the
@@ -27,9 +27,6 @@ CUBE_FETCH_SCHEMA = (
     "landed_at timestamp, http_status int, body string"
 )
 
-# Most catalog rows that a plan may enumerate.
-MAX_CATALOG_ROWS = 100_000
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -59,14 +56,6 @@ def read_targets(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def catalog_rows(catalog: DataFrame, max_rows: int = MAX_CATALOG_ROWS) -> list:
-    """The catalog as driver-side rows, for plans that enumerate its series (size-checked)."""
-    rows = catalog.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        raise ValueError(f"catalog holds more than {max_rows} series")
-    return rows
-
-
 def shared_checkpoint_folder(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
