@@ -345,54 +345,58 @@ def regional_c12_quantiles_approx(spark, root):
 
 
 # Refresh streams ----------------------------------------------------------------------------
+#
+# Each processes what has landed since its last call and returns the maintained table. ``store`` is the
+# folder that keeps the tables and the progress between calls; without one, a call starts from nothing.
 
-def _run_refresh(spark, root, table: str, schema: str, handler_for, name: str) -> str:
-    run = f"{shared_checkpoint_folder(spark)}/pricelens-{name}-{uuid.uuid4().hex}"
+def _run_refresh(spark, root, table: str, schema: str, handler_for, name: str, store: str | None) -> str:
+    base = store or f"{shared_checkpoint_folder(spark)}/pricelens-{uuid.uuid4().hex}"
+    folder = f"{base.rstrip('/')}/{name}"
     # A file source watches a folder or a pattern. Written as a pattern, the path fits the landed table
     # whether it is a single file or a folder of part files.
     stream = spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{table}.parque[t]")
     query = rf.start_refresh(
-        stream, handler_for(f"{run}/store"), f"{run}/checkpoint", {"availableNow": True}
+        stream, handler_for(f"{folder}/store"), f"{folder}/checkpoint", {"availableNow": True}
     )
     query.awaitTermination()
-    return f"{run}/store"
+    return f"{folder}/store"
 
 
-def _series_refresh(spark, root, name):
+def _series_refresh(spark, root, store, table: str, batch: DataFrame) -> DataFrame:
     catalog = read_catalog(spark, root)
-    return _run_refresh(
+    kept = _run_refresh(
         spark, root, SERIES_FETCHES, SERIES_FETCH_SCHEMA,
-        lambda store: rf.SeriesRefresh(catalog, store), name,
+        lambda folder: rf.SeriesRefresh(catalog, folder), "series", store,
     )
+    return rf.read_maintained(spark, kept, table, batch.schema).select(*batch.columns)
 
 
-def refresh_observations_stream(spark, root):
-    store = _series_refresh(spark, root, "observations")
-    return rf.read_maintained(spark, store, rf.OBSERVATIONS).select(*sf.OBSERVATION_COLUMNS)
+def _cube_refresh(spark, root, store, handler, name: str, table: str, batch: DataFrame) -> DataFrame:
+    kept = _run_refresh(spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, handler, name, store)
+    return rf.read_maintained(spark, kept, table, batch.schema).select(*batch.columns)
 
 
-def refresh_status_stream(spark, root):
-    store = _series_refresh(spark, root, "status")
-    return rf.read_maintained(spark, store, rf.SERIES_STATUS).select(*sf.STATUS_COLUMNS)
+def refresh_observations_stream(spark, root, store=None):
+    return _series_refresh(spark, root, store, rf.OBSERVATIONS, current_observations(spark, root))
 
 
-def refresh_kpis_stream(spark, root):
-    store = _series_refresh(spark, root, "kpis")
-    return rf.read_maintained(spark, store, rf.HEADLINE_KPIS).select(*hd.KPI_COLUMNS)
+def refresh_status_stream(spark, root, store=None):
+    return _series_refresh(spark, root, store, rf.SERIES_STATUS, series_status(spark, root))
 
 
-def refresh_contributions_stream(spark, root):
-    store = _run_refresh(
-        spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, lambda s: rf.CubeRefresh(s), "contributions"
-    )
-    return rf.read_maintained(spark, store, rf.CONTRIBUTIONS).select(*bk.RANKING_COLUMNS)
+def refresh_kpis_stream(spark, root, store=None):
+    return _series_refresh(spark, root, store, rf.HEADLINE_KPIS, headline_kpis(spark, root))
 
 
-def refresh_category_history_stream(spark, root):
-    store = _run_refresh(
-        spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, lambda s: rf.CategoryHistoryRefresh(s),
-        "category-history",
+def refresh_contributions_stream(spark, root, store=None):
+    return _cube_refresh(
+        spark, root, store, rf.CubeRefresh, "contributions", rf.CONTRIBUTIONS,
+        top_contributions(spark, root),
     )
-    return rf.read_maintained(spark, store, rf.CATEGORY_HISTORY).select(
-        *rf.CATEGORY_HISTORY_COLUMNS
+
+
+def refresh_category_history_stream(spark, root, store=None):
+    return _cube_refresh(
+        spark, root, store, rf.CategoryHistoryRefresh, "category-history", rf.CATEGORY_HISTORY,
+        category_rate_history(spark, root),
     )

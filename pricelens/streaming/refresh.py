@@ -85,9 +85,19 @@ def table_location(store: str, table: str) -> str:
     return f"{store.rstrip('/')}/{table}"
 
 
-def read_maintained(spark: SparkSession, store: str, table: str) -> DataFrame:
-    """A maintained table without its bucket column and marker rows."""
-    df = spark.read.parquet(table_location(store, table))
+def read_maintained(
+    spark: SparkSession, store: str, table: str, schema: StructType | None = None
+) -> DataFrame:
+    """A maintained table without its bucket column and marker rows.
+
+    Before the first fetch has arrived there is no table; with a ``schema`` the result is then empty.
+    """
+    try:
+        df = spark.read.parquet(table_location(store, table))
+    except AnalysisException as error:
+        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
     return df.where(F.col("panel_id").isNotNull()).drop(BUCKET)
 
 
