@@ -1,5 +1,6 @@
 """Ready-made jobs over a folder of landed tables: each takes ``(spark, root)`` and returns a
-DataFrame (lazy, except the refresh jobs, which run their stream to completion first).
+DataFrame (lazy, except the refresh jobs, which run their stream to completion first, and the vintages,
+which are written first).
 
 ``root`` is a folder holding ``series_fetches``, ``cube_fetches``, ``series_catalog`` and
 ``rate_targets`` as Parquet tables.
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import hierarchy_level as level, level_code
 from pricelens.operators import basket as bk
+from pricelens.operators import core_inflation as ci
 from pricelens.operators import panel as pn
 from pricelens.operators import series as sr
 from pricelens.plans import families as fam
@@ -24,6 +26,7 @@ from pricelens.plans import series_views as sv
 from pricelens.sources import cube_feed as cf
 from pricelens.sources import feed_monitor as fm
 from pricelens.sources import series_feed as sf
+from pricelens.sources import vintages as vt
 from pricelens.sources.fetches import dedupe_fetches as _dedupe
 from pricelens.sources.tables import (
     CUBE_FETCH_SCHEMA,
@@ -107,6 +110,20 @@ def out_of_order_fetches(spark, root):
     return fm.out_of_order_fetches(read_series_fetches(spark, root))
 
 
+def series_skew_profile(spark, root):
+    return fm.feed_skew_profile({
+        SERIES_FETCHES: (read_series_fetches(spark, root), "code"),
+        CUBE_FETCHES: (read_cube_fetches(spark, root), "table_code"),
+    })
+
+
+def observation_vintages(spark, root, location: str | None = None):
+    """Writes the vintages as a new table at ``location`` (by default in the shared checkpoint folder)."""
+    location = location or f"{shared_checkpoint_folder(spark)}/pricelens-{uuid.uuid4().hex}/observation_vintages"
+    vt.observation_vintages(read_series_fetches(spark, root), read_catalog(spark, root)).write.parquet(location)
+    return spark.read.parquet(location)
+
+
 # Category cube ------------------------------------------------------------------------------
 
 def parse_cube_payloads(spark, root):
@@ -144,6 +161,17 @@ def category_rate_history(spark, root):
     )
 
 
+def basket_core_measures(spark, root):
+    return ci.basket_core_measures(cf.category_rate_history(read_cube_fetches(spark, root)))
+
+
+def contributions_12m(spark, root):
+    return ci.contributions_12m(cf.category_rate_history(read_cube_fetches(spark, root))).select(
+        "panel_id", "category_name", "level", "first_period", "last_period", "n_months", "accumulated",
+        "window_total",
+    )
+
+
 def pair_rate_weight(spark, root):
     return bk.pair_rate_weight(_cube(spark, root))
 
@@ -400,3 +428,13 @@ def refresh_category_history_stream(spark, root, store=None):
         spark, root, store, rf.CategoryHistoryRefresh, "category-history", rf.CATEGORY_HISTORY,
         category_rate_history(spark, root),
     )
+
+
+def refresh_observation_history_stream(spark, root, store=None):
+    catalog = read_catalog(spark, root)
+    kept = _run_refresh(
+        spark, root, SERIES_FETCHES, SERIES_FETCH_SCHEMA,
+        lambda folder: rf.ObservationHistoryRefresh(catalog, folder), "observation-history", store,
+    )
+    batch = merge_observation_history(spark, root)
+    return rf.read_maintained(spark, kept, rf.OBSERVATION_HISTORY, batch.schema).select(*batch.columns)

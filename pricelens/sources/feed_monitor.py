@@ -129,3 +129,31 @@ def series_revisions(fetches: DataFrame) -> DataFrame:
         F.col("value").alias("new_value"),
         (F.col("value") - F.col("old_value")).alias("revision"),
     )
+
+
+def feed_skew_profile(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+    """Landed rows, fetches and body bytes of every source of the given feeds, to size partitions from.
+
+    ``feeds`` maps a feed's name to its landed table and the column that names a panel's source. Copies count as
+    often as they landed. Rows are counted per fetch first, so a busy source is never counted by one task.
+    """
+    sources = None
+    for feed, (fetches, code) in feeds.items():
+        per_fetch = fetches.groupBy("panel_id", F.col(code).alias("code"), "fetch_id").agg(
+            F.count("*").alias("n_rows"),
+            F.sum(F.coalesce(F.octet_length("body"), F.lit(0))).alias("body_bytes"),
+        )
+        counted = per_fetch.groupBy(F.lit(feed).alias("feed"), "panel_id", "code").agg(
+            F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_fetches"), F.sum("body_bytes").alias("body_bytes")
+        )
+        sources = counted if sources is None else sources.unionByName(counted)
+    landed = None
+    for feed, (fetches, _) in feeds.items():
+        rows = fetches.agg(F.count("*").alias("feed_rows")).withColumn("feed", F.lit(feed))
+        landed = rows if landed is None else landed.unionByName(rows)
+    panel = Window.partitionBy("feed", "panel_id")
+    return sources.join(landed, "feed").select(
+        "feed", "panel_id", "code", "n_rows", "n_fetches", "body_bytes",
+        F.sum("n_rows").over(panel).alias("panel_rows"),
+        (F.col("n_rows") / F.col("feed_rows")).alias("row_share"),
+    )
