@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of landed tables: each takes ``(spark, root)`` and returns a
-DataFrame (lazy, except the refresh jobs, which run their stream to completion first, and the vintages,
-which are written first).
+DataFrame (lazy, except the refresh jobs, which run their stream to completion first, and the
+vintages and published reports, which are written first).
 
 ``root`` is a folder holding ``series_fetches``, ``cube_fetches``, ``series_catalog`` and
 ``rate_targets`` as Parquet tables.
@@ -21,6 +21,7 @@ from pricelens.operators import panel as pn
 from pricelens.operators import series as sr
 from pricelens.plans import families as fam
 from pricelens.plans import headline as hd
+from pricelens.plans import publishing as pb
 from pricelens.plans import regional as rg
 from pricelens.plans import series_views as sv
 from pricelens.sources import cube_feed as cf
@@ -358,6 +359,11 @@ def annual_target_check(spark, root):
     return hd.annual_target_check(observations(spark, root), read_targets(spark, root))
 
 
+def publish_reports(spark, root, store: str | None = None):
+    """Writes a new edition of all reports to ``store`` (by default in the shared checkpoint folder) and lists it."""
+    return pb.publish_reports(spark, root, store or f"{shared_checkpoint_folder(spark)}/pricelens-{uuid.uuid4().hex}")
+
+
 # Cross-panel views --------------------------------------------------------------------------
 
 def panel_ranking(spark, root):
