@@ -100,12 +100,10 @@ def parse_cube_payloads(cube_fetches: DataFrame) -> DataFrame:
 
 
 def unparsable_cube_fetches(cube_fetches: DataFrame) -> DataFrame:
-    """Cube fetches whose body gives no rows."""
-    fetches = dedupe_fetches(cube_fetches)
-    flat = flatten_cube_bodies(fetches, "fetch_id").select("fetch_id").distinct()
-    return fetches.join(flat, "fetch_id", "left_anti").select(
-        "fetch_id", "panel_id", "fetched_at", "landed_at", "http_status"
-    )
+    """Cube fetches whose body gives no rows. Only ids leave the tasks that parse, never a body."""
+    usable = flatten_cube_bodies(cube_fetches, "fetch_id").select("fetch_id").distinct()
+    fetches = dedupe_fetches(cube_fetches.select("fetch_id", "panel_id", "fetched_at", "landed_at", "http_status"))
+    return fetches.join(usable, "fetch_id", "left_anti")
 
 
 def cube_heads(cube_fetches: DataFrame) -> DataFrame:

@@ -17,8 +17,12 @@ DAY_MICROS = 86_400_000_000
 
 
 def fetch_failure_rates(fetches: DataFrame) -> DataFrame:
-    """Per panel and UTC fetch month: fetches, timeouts, error responses and unusable payloads."""
-    parsed = parse_fetch_bodies(dedupe_fetches(fetches))
+    """Per panel and UTC fetch month: fetches, timeouts, error responses and unusable payloads.
+
+    Copies are removed after parsing, so no body is shuffled.
+    """
+    columns = ["fetch_id", "panel_id", "fetched_at", "http_status", "reason"]
+    parsed = dedupe_fetches(rows_where(parse_fetch_bodies(fetches), F.lit(True), columns))
     status = F.col("http_status")
     counts = parsed.groupBy("panel_id", utc_month("fetched_at").alias("month")).agg(
         F.count(F.lit(1)).alias("n_fetches"),

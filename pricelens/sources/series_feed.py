@@ -101,10 +101,12 @@ def parse_series_payloads(fetches: DataFrame) -> DataFrame:
 
 
 def quarantined_series_fetches(fetches: DataFrame) -> DataFrame:
-    """Fetches that give no rows, with the reason: failed, bad_date, duplicate_month or empty."""
-    parsed = parse_fetch_bodies(dedupe_fetches(fetches))
+    """Fetches that give no rows, with the reason: failed, bad_date, duplicate_month or empty.
+
+    Copies are removed after parsing, so no body is shuffled.
+    """
     columns = ["fetch_id", "panel_id", "code", "fetched_at", "landed_at", "http_status", "reason"]
-    return rows_where(parsed, F.col("reason").isNotNull(), columns)
+    return dedupe_fetches(rows_where(parse_fetch_bodies(fetches), F.col("reason").isNotNull(), columns))
 
 
 def source_heads(fetches: DataFrame) -> DataFrame:
