@@ -25,16 +25,26 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """Keep one row of each group of near-duplicates: that with the smallest id.
+
+    Rows without an id are documents of their own and come after those with one. Of rows that share an id,
+    one stays if they are alike, and all if they are not.
+    """
+    rows = _numbered(docs)
+    doc_id = F.col("document.doc_id")
+    place = F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("id"), "row")
+    groups = simhash.near_duplicate_groups(rows.select(place.alias("doc_id"), "document.text"))
+    first = groups.where("doc_id = component_id").select("doc_id.row")
+    return rows.join(first, "row", "left_semi").select("document.*")
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents that hold a passage of a benchmark item."""
-    found = decontamination.contaminated_words(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where(F.size("hits") > 0).select("doc_id").distinct(), "doc_id", "left_anti")
+    """Leave out documents that hold a passage of a benchmark item, whether or not they have an id."""
+    rows = _numbered(docs)
+    texts = rows.select(F.col("row").alias("doc_id"), "document.text")
+    found = decontamination.contaminated_words(texts, read_table(spark, sf_dir, "benchmark"))
+    held = found.where(F.size("hits") > 0).select(F.col("doc_id").alias("row"))
+    return rows.join(held, "row", "left_anti").select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +69,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as ``document``, with a stored number ``row`` of its own."""
+    return stored(docs.select(F.struct("*").alias("document"), F.monotonically_increasing_id().alias("row")))
+
+
 def _with_length(docs: DataFrame) -> list:
     """All columns of ``docs``, with ``n_chars`` set to the length of the text as it is now."""
     length = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
