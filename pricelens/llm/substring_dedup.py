@@ -6,7 +6,10 @@ shard and each shard can be searched on its own, however many there are. Consecu
 form a piece of text. Pieces whose anchor occurs only once in the corpus cannot repeat and are never moved, and
 copies of a piece are counted and folded into one.
 
-Each shard builds a compressed FM-index of its pieces and streams the pieces through it: backward search gives
+An anchor that stands in very many different surroundings would make a shard too large for one task. Its
+windows are named by digest instead and counted one by one, which any number of tasks can share.
+
+Each other shard builds a compressed FM-index of its pieces and streams the pieces through it: backward search gives
 the matching statistics, and spans that occur at least twice over ``window_words`` words are reported.
 """
 
@@ -32,7 +35,9 @@ SHARD_BYTES = 4 << 20
 _PLACE_BITS = np.uint64(24)
 
 
-def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def without_repeated_passages(
+    documents: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """``doc_id``, ``n_words``, ``removed`` and ``kept_text`` for every row of ``documents``.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Words are separated by ASCII white space. A word is
@@ -55,12 +60,14 @@ def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_W
             _piece_cutter(window_words), f"doc_id {doc_id}, begin int, anchor bigint, piece binary, words string"
         )
     )
-    distinct = pieces.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.max("words").alias("words"))
-    spans = stored(
-        distinct.repartition("anchor").sortWithinPartitions("anchor", "piece").mapInArrow(
-            _shard_searcher(window_words), "piece binary, span_begin int, span_stop int"
-        )
+    sizes = pieces.groupBy("anchor", "piece").agg(F.max(F.octet_length("words")).alias("size"))
+    crowded = stored(sizes.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > shard_bytes).select("anchor"))
+    distinct = lambda some: some.groupBy("anchor", "piece").agg(F.count("*").alias("copies"), F.max("words").alias("words"))
+    searched = distinct(pieces.join(crowded, "anchor", "left_anti")).repartition("anchor")
+    found = searched.sortWithinPartitions("anchor", "piece").mapInArrow(
+        _shard_searcher(window_words), "piece binary, span_begin int, span_stop int"
     )
+    spans = stored(found.union(_repeated_windows(distinct(pieces.join(crowded, "anchor", "left_semi")), window_words)))
     removed = (
         pieces.select("doc_id", "begin", "piece").join(spans, "piece")
         .select("doc_id", F.struct(
@@ -74,6 +81,17 @@ def without_repeated_passages(documents: DataFrame, window_words: int = WINDOW_W
     ).mapInArrow(_remover, f"doc_id {doc_id}, n_words bigint, n_removed bigint, removed {span}, kept_text string")
 
 
+def _repeated_windows(pieces: DataFrame, window_words: int) -> DataFrame:
+    """Spans of the windows of ``pieces`` that occur at least twice, counted by digest."""
+    windows = stored(pieces.select("piece", "copies", "words").mapInArrow(
+        _window_namer(window_words), "piece binary, span_begin int, copies bigint, window binary"
+    ))
+    repeated = windows.groupBy("window").agg(F.sum("copies").alias("places")).where("places > 1").select("window")
+    return windows.join(repeated, "window", "left_semi").select(
+        "piece", "span_begin", (F.col("span_begin") + window_words).alias("span_stop")
+    )
+
+
 def _pieces(words: Words, window_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First word, end and anchor hash of every run of windows that share the place of their anchor."""
     anchors = shingle_hashes(word_hashes(words), ANCHOR_WORDS)
@@ -148,6 +166,27 @@ def _list_offsets(lists: pa.ListArray) -> np.ndarray:
     return offsets - offsets[0]
 
 
+def _window_namer(window_words: int) -> Callable:
+    """A digest for every window of every piece."""
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "words"):
+            words = find_words(batch.column("words"), NON_SPACE)
+            counts = np.diff(words.rows) - window_words + 1
+            row = np.repeat(np.arange(batch.num_rows), counts)
+            begin = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            first, data = words.rows[row] + begin, words.data.tobytes()
+            places = zip(words.starts[first].tolist(), words.ends[first + window_words - 1].tolist())
+            names = [blake2b(data[a:b], digest_size=16).digest() for a, b in places]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("piece").take(pa.array(row)), pa.array(begin.astype(np.int32)),
+                 batch.column("copies").take(pa.array(row)), pa.array(names, pa.binary())],
+                names=["piece", "span_begin", "copies", "window"],
+            )
+
+    return name
+
+
 def _shard_searcher(window_words: int) -> Callable:
     """Repeated spans of the pieces of whole anchors, indexed in shards of about ``SHARD_BYTES``."""
 
