@@ -17,12 +17,18 @@ def stored(df: DataFrame) -> DataFrame:
     no recomputation of what came before. The table is deleted when this Python process ends.
     """
     spark = df.sparkSession
-    path = f"{shared_checkpoint_folder(spark)}/stored-{uuid.uuid4().hex}"
+    path = own_folder(spark)
     df.write.parquet(path)
-    atexit.register(_delete_own, spark, path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def own_folder(spark: SparkSession) -> str:
+    """A new path in the shared checkpoint folder, which is deleted when this Python process ends."""
+    path = f"{shared_checkpoint_folder(spark)}/stored-{uuid.uuid4().hex}"
+    atexit.register(_delete_own, spark, path)
+    return path
+
+
 def _delete_own(spark: SparkSession, path: str) -> None:
     """Delete a table that this process wrote, if its session is still there."""
     if spark.sparkContext._jsc is None:

@@ -9,9 +9,11 @@ two levels, so a single very large file is also spread over tasks.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,15 +21,21 @@ from pricelens.llm.stored import stored
 
 BLOCK_BYTES = 1 << 20
 RUN_BLOCKS = 4096
+TASK_BYTES = 64 << 20
 
 
 def token_file_blocks(spark: SparkSession, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``file``, ``block`` and ``content`` of the token files under ``path``, each of up to 2 GB."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    blocks = F.sequence(F.lit(0).cast("long"), F.floor((F.greatest("length", F.lit(1)) - 1) / block_bytes))
-    return files.select(F.col("path").alias("file"), "content", F.explode(blocks).alias("block")).select(
-        "file", "block", F.substring("content", (F.col("block") * block_bytes + 1).cast("int"), F.lit(block_bytes)).alias("content")
-    )
+    """``file``, ``block`` and ``content`` of the token files under ``path``, of any size.
+
+    Only names and lengths are listed; each task then reads its own byte ranges from the shared file system.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
+    last = F.floor((F.greatest("length", F.lit(1)) - 1) / block_bytes)
+    total = files.agg(F.sum(last + 1)).first()[0] or 0
+    # A given number of tasks is kept, however little the names of the blocks weigh.
+    tasks = max(spark.sparkContext.defaultParallelism, -(-total * block_bytes // TASK_BYTES))
+    blocks = files.select(F.col("path").alias("file"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("block"))
+    return blocks.repartition(tasks).mapInArrow(_range_reader(block_bytes), "file string, block bigint, content binary")
 
 
 def document_token_counts(blocks: DataFrame, separator: int, token_bytes: int = 2) -> DataFrame:
@@ -82,6 +90,26 @@ def _with_earlier(blocks: DataFrame) -> DataFrame:
     )
 
 
+def _range_reader(block_bytes: int) -> Callable:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(batch.column("file").to_pylist(), batch.column("block").to_pylist()):
+                system, path = _file_system(file)
+                with system.open_input_file(path) as tokens:
+                    size = min(block_bytes, tokens.size() - block * block_bytes)
+                    content = tokens.read_at(size, block * block_bytes)
+                yield pa.RecordBatch.from_pydict({"file": [file], "block": [block], "content": [content]})
+
+    return read
+
+
+def _file_system(file: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark names it, and the path within."""
+    if file.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + file.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(file, safe=":/@"))
+
+
 def _separator_finder(separator: int, token_bytes: int) -> Callable:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

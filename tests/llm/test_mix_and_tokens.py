@@ -58,3 +58,13 @@ def test_token_counts_survive_a_round_trip_through_files(spark, tmp_path):
     blocks = token_file_blocks(spark, str(tmp_path), block_bytes=64)
     got = document_token_counts(blocks, separator=9).collect()
     assert sorted((r.file.rsplit("/", 1)[1], *r[1:]) for r in got) == sorted(expected)
+
+
+def test_token_files_over_two_gigabytes(spark, tmp_path):
+    size = (2 << 30) + 64
+    with open(tmp_path / "large 100%25 file", "wb") as tokens:
+        tokens.truncate(size)
+        tokens.seek(size - 4)
+        tokens.write(np.array([9, 7], dtype="<u2").tobytes())
+    got = document_token_counts(token_file_blocks(spark, str(tmp_path), block_bytes=16 << 20), separator=9).collect()
+    assert sorted(tuple(r)[1:] for r in got) == [(0, 0, size // 2 - 2, True), (1, size // 2 - 1, 1, False)]
