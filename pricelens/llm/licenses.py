@@ -60,6 +60,42 @@ LICENSES = (
     ("zlib", "zlib", "zlib", r"zlib(?: libpng)? license"),
 )
 
+#: Short and unversioned names that stand for a license anywhere: label, keyword, words.
+SHORT_NAMES = (
+    ("apache-2.0", "apache", r"apache (?:software )?(?:license (?:version |v ?)?2(?: 0)?|(?:version |v ?)?2(?: 0)? license)"),
+    ("apache", "apache", r"apache (?:software )?license"),
+    ("bsd-2-clause", "bsd", r"bsd (?:2|two) clause(?: license)?"),
+    ("bsd-3-clause", "bsd", r"bsd (?:3|three) clause(?: license)?"),
+    ("bsd", "bsd", r"bsd (?:style )?license"),
+    ("gpl", "general", r"(?:gnu )?general public license"),
+    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
+    ("mpl", "mozilla", r"mozilla public license"),
+    ("mpl-1.1", "mpl", r"mpl (?:version |v ?)?1 1"),
+    ("mpl-2.0", "mpl", r"mpl (?:version |v ?)?2(?: 0)?"),
+    ("gpl", "gpl", r"(?:gnu )?gpl"),
+    ("lgpl", "lgpl", r"(?:gnu )?lgpl"),
+    ("lgpl-2.0", "lgpl", r"(?:gnu )?lgpl (?:version |v ?)?2 0"),
+    ("lgpl-2.1", "lgpl", r"(?:gnu )?lgpl (?:version |v ?)?2(?: 1)?"),
+    ("lgpl-3.0", "lgpl", r"(?:gnu )?lgpl (?:version |v ?)?3(?: 0)?"),
+    ("agpl", "agpl", r"(?:gnu )?agpl"),
+    ("agpl-3.0", "agpl", r"(?:gnu )?agpl (?:version |v ?)?3(?: 0)?"),
+    # Joined forms are words of their own, so each is its own keyword.
+    *((label, f"{name}{v}{label[-3]}", rf"(?:gnu )?{name}{v}{label[-3]}(?: {label[-1]})?")
+      for name, label in (("gpl", "gpl-2.0"), ("gpl", "gpl-3.0"), ("lgpl", "lgpl-2.1"), ("lgpl", "lgpl-3.0"),
+                          ("agpl", "agpl-3.0"), ("mpl", "mpl-2.0"))
+      for v in ("", "v")),
+)
+
+#: Names that are ordinary words, or names of something else, unless a sentence is about a license.
+NAMES_IN_SENTENCES = (
+    ("apache-2.0", "apache", r"apache (?:version |v ?)?2(?: 0)?"),
+    ("apache", "apache", r"apache"),
+    ("bsd", "bsd", r"bsd"),
+    ("isc", "isc", r"isc"),
+    ("mit", "mit", r"mit(?! (?:de[mnrs]|ein\w*|und|oder) )"),
+    ("zlib", "zlib", r"zlib"),
+)
+
 #: How a text refers to a license: priority, confidence, a keyword if it isn't the license's, and the words.
 REFERENCES = (
     (3, 1.0, "spdx", r"spdx license identifier {spdx}"),
@@ -82,10 +118,11 @@ PASSAGES = (
     ("all-rights-reserved", "reserved", r"all rights reserved"),
 )
 
-#: A text without any of these words matches no rule.
+#: A text without any of these words or phrases matches no rule.
 _GATE = (
     r" (?:\w*licen[sc]\w*|spdx|permission|redistribution|warranty|domain|reserved"
-    r"|bsd|cc|cc0|cddl|creative|eupl|gpl|gplv2|gplv3|wtfpl) "
+    r"|bsd|cc|cc0|cddl|creative|eupl|[al]?gpl(?:v?[23])?|mpl(?:v?2)?|wtfpl"
+    r"|under (?:the )?(?:terms of )?(?:the )?(?:apache|isc|mit|zlib)) "
 )
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _SPAN = "struct<start:int,stop:int,priority:int,confidence:double,label:string>"
@@ -100,11 +137,19 @@ class Rule(NamedTuple):
 
 
 def signature_rules() -> list[Rule]:
-    """All rules in order: every way to refer to every license, then the passages of license texts."""
+    """All rules in order: every way to refer to every license, identifiers after "license", then the passages of license texts."""
     named = [
         Rule(label, own_keyword or keyword, priority, confidence, f" {form.format(name=name, spdx=spdx)}(?= )")
         for (priority, confidence, own_keyword, form), (label, keyword, spdx, name) in product(REFERENCES, LICENSES)
     ]
+    named += [
+        Rule(label, keyword, priority, confidence, f" {form.format(name=name)}(?= )")
+        for priority, confidence, own_keyword, form in REFERENCES if own_keyword is None
+        for label, keyword, name in SHORT_NAMES + (NAMES_IN_SENTENCES if form != "{name}" else ())
+    ]
+    named += [
+        Rule(label, spdx.split()[0], 2, 0.8, f" license[sd]? {spdx}(?= )") for label, _, spdx, _ in LICENSES if " " in spdx
+    ]
     return named + [Rule(label, keyword, 2, 0.85, f" {words}(?= )") for label, keyword, words in PASSAGES]
 
 

@@ -60,6 +60,21 @@ def test_licenses_and_phrases(spark, no_documents):
     assert len(signature_rules()) > 200
 
 
+def test_common_wordings_name_their_license(spark):
+    wordings = {
+        "BSD 3-Clause License": "bsd-3-clause", "BSD 2-Clause": "bsd-2-clause", "BSD License": "bsd", "License: MIT": "mit",
+        "License: Apache-2.0": "apache-2.0", "License: BSD-3-Clause": "bsd-3-clause", "License: EPL-2.0": "epl-2.0",
+        "Apache License v2.0": "apache-2.0", "Apache 2.0 license": "apache-2.0", "the Apache License": "apache",
+        "MPL 2.0": "mpl-2.0", "LGPL v2.1": "lgpl-2.1", "LGPLv2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3.0", "LGPL 2.0": "lgpl-2.0",
+        "licensed under the GPL": "gpl", "GPL2": "gpl-2.0", "GPL v3": "gpl-3.0", "GPLv3+": "gpl-3.0", "AGPLv3": "agpl-3.0",
+        "released under MIT": "mit", "GNU Lesser General Public License": "lgpl", "GNU Affero General Public License v3": "agpl-3.0",
+        "Eine License mit dem Apache auf BSD": None,
+    }
+    documents = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
+    found = {r.doc_id: {d.label for d in r.detections} for r in license_scan(documents, {"mit license": "mit"}).collect()}
+    assert {w: found[i] for i, w in enumerate(wordings)} == {w: {label} - {None} for w, label in wordings.items()}
+
+
 def test_urls_follow_rules_and_then_templates(spark):
     rules = [UrlRule("block", "a.example", "/ads/"), UrlRule("allow", "a.example", "/ads/ok/")]
     urls = [f"http://x.a.example/ads/{i}?q" for i in range(40)] + [
