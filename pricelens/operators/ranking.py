@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pricelens.sources.tables import shared_checkpoint_folder
 
 
-
 def rank_within(
     df: DataFrame,
     group: str,
@@ -59,10 +58,8 @@ def rank_within(
         "_first_local",
         F.sum("_n").over(Window.partitionBy(group)).alias(group_size),
     )
-    # One row per (group, slice): at most the number of groups plus the number of slices, so the
-    # table is small whenever groups are few (months, days), however large each group is.
-    ranked = local.join(F.broadcast(offsets), [group, "_slice"])
+    ranked = local.join(offsets, [group, "_slice"])
     position = F.col("_before") + F.col("_local") - F.col("_first_local") + F.lit(1)
-    return ranked.withColumn(rank, position.cast("int")).drop(
+    return ranked.withColumn(rank, position.cast("long")).drop(
         "_id", "_slice", "_local", "_before", "_first_local"
     )

@@ -33,7 +33,7 @@ def panel_ranking(observations: DataFrame) -> DataFrame:
         [rounded("c12").desc(), F.col("panel_id").asc()],
         group_size="n_panels",
     )
-    return ranked.select("period", "rank", "panel_id", "c12", "n_panels")
+    return ranked.select("period", F.col("rank").cast("int").alias("rank"), "panel_id", "c12", "n_panels")
 
 
 def regional_c12_median(observations: DataFrame) -> DataFrame:
