@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricelens.llm import (
-    decontamination, licenses, line_dedup, mixing, quality_rules, simhash, substring_dedup, toxicity, url_templates,
+    chat_format, decontamination, divergence, licenses, line_dedup, merkle, mixing, quality_rules, simhash,
+    substring_dedup, toxicity, url_templates,
 )
 from pricelens.llm.url_templates import UrlRule
 from pricelens.sources.tables import read_table
@@ -112,3 +113,43 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines.join(dropped, "doc_id", "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("dropped"), F.lit(0)).alias("n_dropped"), "dropped"
     )
+
+
+def chat_digests(conversations: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Turns and learnt text of every formatted conversation, read back from what was formatted."""
+    chats = chat_format.chat_examples(conversations, tokenizer_file)
+    said = F.transform(chat_format.read_turns("formatted"), lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    learnt = F.array_join(F.transform("learnt", chat_format.unescaped), "")
+    read = chats.select(
+        "conv_id", said.alias("said"), learnt.alias("learnt"), F.length("formatted").cast("long").alias("formatted_chars")
+    )
+    return read.select(
+        "conv_id", F.size("said").cast("long").alias("n_turns"),
+        F.sha2(F.array_join("said", ""), 256).alias("turns_sha256"),
+        F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
+
+
+DOCUMENT_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def manifest_audit(documents: DataFrame, received: str) -> DataFrame:
+    """Documents whose received copy still leads to the manifest's root.
+
+    ``received`` is a struct column with the fields of the document as they arrived.
+    """
+    leaves = documents.select(
+        "doc_id", "lang", merkle.row_digest(*DOCUMENT_FIELDS).alias("leaf"),
+        merkle.row_digest(*[F.col(received)[f] for f in DOCUMENT_FIELDS]).alias("received"),
+    )
+    siblings = F.array_join(F.transform("proof", lambda s: F.concat(s["before"], s["after"])), "")
+    folded = merkle.merkle_manifest(leaves, "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"),
+        merkle.folded_root("received").alias("folded_root"),
+    )
+    return folded.withColumn("verified", F.col("folded_root") == F.col("root"))
