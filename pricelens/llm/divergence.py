@@ -29,7 +29,6 @@ SHARE_UNIT = 1_000_000_000
 ADDED = 2
 #: The most terms in one block of a group's array.
 BLOCK_TERMS = 1 << 16
-_TEXT_BYTES = 16 << 20
 _LETTERS = ALPHANUMERIC & ~np.isin(np.arange(256), np.frombuffer(b"0123456789", dtype=np.uint8))
 
 
@@ -76,7 +75,7 @@ def _kept_terms(texts: DataFrame, min_documents: int) -> tuple[DataFrame, DataFr
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences and documents of each term by language and source, for runs of documents."""
-    for part in text_slices(batches, max_bytes=_TEXT_BYTES):
+    for part in text_slices(batches):
         words = find_words(part.column("text"), _LETTERS, lower=True)
         if not len(words.starts):
             continue
