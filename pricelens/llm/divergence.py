@@ -28,7 +28,7 @@ SHARE_UNIT = 1_000_000_000
 #: Occurrences added to each term's own, so that a term that a group lacks has a share too.
 ADDED = 2
 #: The most terms in one block of a group's array.
-BLOCK_TERMS = 1 << 16
+BLOCK_TERMS = 1 << 13
 _LETTERS = ALPHANUMERIC & ~np.isin(np.arange(256), np.frombuffer(b"0123456789", dtype=np.uint8))
 
 
