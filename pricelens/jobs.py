@@ -28,7 +28,7 @@ from pricelens.sources import cube_feed as cf
 from pricelens.sources import feed_monitor as fm
 from pricelens.sources import series_feed as sf
 from pricelens.sources import vintages as vt
-from pricelens.sources.fetches import dedupe_fetches as _dedupe
+from pricelens.sources.fetches import single_fetches
 from pricelens.sources.tables import (
     CUBE_FETCH_SCHEMA,
     CUBE_FETCHES,
@@ -60,7 +60,7 @@ def _cube(spark: SparkSession, root: str) -> DataFrame:
 # Landed fetches and parsing -------------------------------------------------------------------
 
 def dedupe_fetches(spark, root):
-    return _dedupe(read_series_fetches(spark, root)).select(*SERIES_FETCH_COLUMNS)
+    return single_fetches(read_series_fetches(spark, root)).select(*SERIES_FETCH_COLUMNS)
 
 
 def parse_series_payloads(spark, root):
@@ -140,8 +140,7 @@ def parse_number(spark, root):
 
 
 def hierarchy_level(spark, root):
-    names = cf.parse_cube_payloads(read_cube_fetches(spark, root)).select("category_name").distinct()
-    return names.select(
+    return cf.category_names(read_cube_fetches(spark, root)).select(
         "category_name",
         level("category_name").alias("level"),
         level_code("category_name").alias("prefix"),

@@ -62,11 +62,11 @@ def pair_rate_weight(cube: DataFrame) -> DataFrame:
 
 
 def basket_from_pairs(pairs: DataFrame) -> DataFrame:
-    """Pairs with both sides present, their contribution (weight / 100 x rate) and level.
+    """Pairs of a readable month with both sides present, their contribution (weight / 100 x rate) and level.
 
     ``weight_pos`` is kept as a last tie-breaker for repeated names.
     """
-    return pairs.where(F.col("rate").isNotNull() & F.col("weight").isNotNull()).select(
+    return pairs.dropna(subset=["period", "rate", "weight"]).select(
         "panel_id",
         "period",
         "category_name",
@@ -80,9 +80,12 @@ def basket_from_pairs(pairs: DataFrame) -> DataFrame:
 
 
 def with_latest_period(cube: DataFrame) -> DataFrame:
-    """Rows of each panel's greatest period, chosen before any null value is dropped."""
+    """Rows of each panel's greatest period, chosen before any null value is dropped.
+
+    A panel whose months are all unreadable keeps its rows, under a null period.
+    """
     latest = F.max("period").over(Window.partitionBy("panel_id"))
-    return cube.withColumn("_latest", latest).where(F.col("period") == F.col("_latest")).drop("_latest")
+    return cube.withColumn("_latest", latest).where(F.col("period").eqNullSafe(F.col("_latest"))).drop("_latest")
 
 
 def basket_history(cube: DataFrame) -> DataFrame:
@@ -103,7 +106,7 @@ def basket_summary(cube: DataFrame) -> DataFrame:
     """
     groups = _name_groups(with_latest_period(cube))
     pairs = groups.select("panel_id", "period", "category_name", F.inline_outer("_pairs"))
-    valid = F.col("rate").isNotNull() & F.col("weight").isNotNull()
+    valid = F.col("period").isNotNull() & F.col("rate").isNotNull() & F.col("weight").isNotNull()
     rows = pairs.select(
         "panel_id", "period", valid.alias("_valid"),
         hierarchy_level("category_name").alias("level"),

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pricelens.operators.basket import top_contributions
 from pricelens.sources import cube_feed as cf
 from pricelens.sources import series_feed as sf
-from pricelens.sources.fetches import dedupe_fetches
+from pricelens.sources.fetches import single_fetches
 from pricelens.sources.tables import read_catalog, read_cube_fetches, read_series_fetches
 from pricelens.streaming.refresh import CATEGORY_HISTORY_COLUMNS, bucket_of
 
@@ -49,7 +49,7 @@ def run_landing(spark: SparkSession, root: str, out: str) -> None:
     catalog = read_catalog(spark, root)
     cube_fetches = read_cube_fetches(spark, root)
 
-    write_table(dedupe_fetches(fetches), f"{out}/series_fetches_deduped")
+    write_table(single_fetches(fetches), f"{out}/series_fetches_deduped")
     write_table(sf.parse_series_payloads(fetches), f"{out}/series_rows")
     write_table(sf.quarantined_series_fetches(fetches), f"{out}/series_quarantine")
     write_table(sf.current_observations(fetches, catalog), f"{out}/observations", bucketed=True)

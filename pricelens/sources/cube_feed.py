@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_number, parse_period_key
-from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array
+from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array, single_fetches
 
 # Declared payload schema; unknown fields and further classifications are ignored.
 CUBE_PAYLOAD_SCHEMA = (
@@ -94,7 +94,7 @@ def flatten_cube_bodies(fetches: DataFrame, *keep: str) -> DataFrame:
 def parse_cube_payloads(cube_fetches: DataFrame) -> DataFrame:
     """Every landed cube fetch flattened to ``fetch_id, panel_id, variable_id, category_id,
     category_name, period, value, source_pos``."""
-    return flatten_cube_bodies(dedupe_fetches(cube_fetches), "fetch_id", "panel_id").select(
+    return flatten_cube_bodies(single_fetches(cube_fetches), "fetch_id", "panel_id").select(
         *CUBE_COLUMNS
     )
 
@@ -134,9 +134,14 @@ def recent_cube_slice(flat: DataFrame, as_of: dt.date) -> DataFrame:
     )
 
 
+def category_names(cube_fetches: DataFrame) -> DataFrame:
+    """Every distinct category name of any fetch."""
+    return flatten_cube_bodies(cube_fetches).select("category_name").distinct()
+
+
 def cell_text_counts(cube_fetches: DataFrame) -> DataFrame:
     """Every distinct cube cell text with its number and its parsed value."""
-    flat = flatten_cube_bodies(dedupe_fetches(cube_fetches), "fetch_id")
+    flat = flatten_cube_bodies(single_fetches(cube_fetches), "fetch_id")
     return (
         flat.groupBy("value_text")
         .agg(F.count(F.lit(1)).alias("n_cells"))
@@ -149,10 +154,9 @@ def category_rate_history(cube_fetches: DataFrame) -> DataFrame:
     winning (greatest fetched_at, then fetch_id, then the smallest source_pos).
 
     One aggregation keyed by (panel, name, month); placeholders never overwrite published values.
+    Copies of a fetch give the same values, so they need not be removed first.
     """
-    flat = flatten_cube_bodies(
-        dedupe_fetches(cube_fetches), "fetch_id", "panel_id", "fetched_at"
-    )
+    flat = flatten_cube_bodies(cube_fetches, "fetch_id", "panel_id", "fetched_at")
     published = rate_and_weight_rows(flat).where(F.col("value").isNotNull())
     return merge_category_values(published)
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import utc_month
-from pricelens.sources.fetches import dedupe_fetches
+from pricelens.sources.fetches import dedupe_fetches, single_fetches
 from pricelens.sources.series_feed import parse_fetch_bodies, rows_where
 from pricelens.sources.tables import shared_checkpoint_folder
 
@@ -107,7 +107,7 @@ def series_revisions(fetches: DataFrame) -> DataFrame:
     keyed by fetch id; the two bodies are compared row-locally as period maps.
     """
     shared_checkpoint_folder(fetches.sparkSession)
-    parsed = parse_fetch_bodies(dedupe_fetches(fetches))
+    parsed = parse_fetch_bodies(single_fetches(fetches))
     usable = rows_where(
         parsed, F.col("reason").isNull(), ["fetch_id", *SOURCE, "fetched_at", "kept"]
     ).checkpoint()

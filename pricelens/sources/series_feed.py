@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricelens.functions.columns import parse_decimal, parse_month
-from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array
+from pricelens.sources.fetches import dedupe_fetches, newest_fetches, parse_json_array, single_fetches
 
 # Declared payload schema; bodies are never read with an inferred schema.
 SERIES_PAYLOAD_SCHEMA = "array<struct<data:string, valor:string>>"
@@ -96,8 +96,12 @@ def rows_where(df: DataFrame, condition, columns: list[str]) -> DataFrame:
 def parse_series_payloads(fetches: DataFrame) -> DataFrame:
     """Typed monthly rows of every landed fetch: ``fetch_id, panel_id, code, fetched_at, period,
     value``. Fetches that give no rows are listed by :func:`quarantined_series_fetches`."""
-    parsed = parse_fetch_bodies(dedupe_fetches(fetches))
-    return explode_kept(parsed, "fetch_id", "panel_id", "code", "fetched_at")
+    return series_rows(single_fetches(fetches))
+
+
+def series_rows(fetches: DataFrame) -> DataFrame:
+    """Like :func:`parse_series_payloads`, but a fetch that landed twice gives its rows twice."""
+    return explode_kept(parse_fetch_bodies(fetches), "fetch_id", "panel_id", "code", "fetched_at")
 
 
 def quarantined_series_fetches(fetches: DataFrame) -> DataFrame:
@@ -210,9 +214,10 @@ def series_status(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
 def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Month-level history: each month keeps the value of the newest fetch that reported it.
 
-    One aggregation keyed by (panel, series, month) with map-side partial combine.
+    One aggregation keyed by (panel, series, month) with map-side partial combine. Copies of a fetch
+    give the same values, so they need not be removed first.
     """
-    rows = parse_series_payloads(fetches)
+    rows = series_rows(fetches)
     cat = catalog.select("code", "series_id")
     return (
         rows.join(cat, "code")
@@ -228,7 +233,7 @@ def merge_observation_history(fetches: DataFrame, catalog: DataFrame) -> DataFra
 
 def date_text_counts(fetches: DataFrame) -> DataFrame:
     """Every distinct date text of array bodies with its month and number of entries."""
-    entries = with_entries(dedupe_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
+    entries = with_entries(single_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
     return (
         entries.where(F.col("e.data").isNotNull())
         .groupBy(F.col("e.data").alias("data_text"))
@@ -239,7 +244,7 @@ def date_text_counts(fetches: DataFrame) -> DataFrame:
 
 def value_text_counts(fetches: DataFrame) -> DataFrame:
     """Every distinct value text of array bodies (null included) with its number."""
-    entries = with_entries(dedupe_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
+    entries = with_entries(single_fetches(fetches)).select(F.explode_outer("entries").alias("e"))
     return (
         entries.where(F.col("e").isNotNull()).groupBy(F.col("e.valor").alias("valor_text"))
         .agg(F.count(F.lit(1)).alias("n_entries"))

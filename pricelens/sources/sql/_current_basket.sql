@@ -1,6 +1,6 @@
 -- block: each panel's latest-period basket (needs: CUBE)
 WITH latest AS (
-  SELECT * FROM _current_cube QUALIFY period = max(period) OVER (PARTITION BY panel_id)
+  SELECT * FROM _current_cube QUALIFY period IS NOT DISTINCT FROM max(period) OVER (PARTITION BY panel_id)
 ), named AS (
   SELECT r.panel_id, r.period, r.category_name, r.value AS rate, w.value AS weight,
          r.source_pos, w.source_pos AS weight_pos,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricelens.sources.feed_monitor import DAY_MICROS, SOURCE, earlier_max
-from pricelens.sources.fetches import dedupe_fetches
+from pricelens.sources.fetches import single_fetches
 from pricelens.sources.series_feed import explode_kept, parse_fetch_bodies
 
 
@@ -36,7 +36,7 @@ def observation_vintages(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
 
     The rows with ``valid_from <= T`` and ``valid_to`` null or later than T are the observations as of T.
     """
-    bodies = dedupe_fetches(fetches.select("fetch_id", "panel_id", "code", "body"))
+    bodies = single_fetches(fetches.select("fetch_id", "panel_id", "code", "body"))
     parsed = parse_fetch_bodies(
         bodies.join(catalog.select("code", "series_id"), "code").join(current_spans(fetches), "fetch_id")
     )
