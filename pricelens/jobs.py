@@ -382,64 +382,51 @@ def regional_c12_quantiles_approx(spark, root):
 # Each processes what has landed since its last call and returns the maintained table. ``store`` is the
 # folder that keeps the tables and the progress between calls; without one, a call starts from nothing.
 
-def _run_refresh(spark, root, table: str, schema: str, handler_for, name: str, store: str | None) -> str:
+def _refreshed(spark, root, table: str, schema: str, handler_for, name: str, store: str | None):
+    """Take what has landed into the tables of a refresh job, and return the job."""
     base = store or f"{shared_checkpoint_folder(spark)}/pricelens-{uuid.uuid4().hex}"
     folder = f"{base.rstrip('/')}/{name}"
     # A file source watches a folder or a pattern. Written as a pattern, the path fits the landed table
     # whether it is a single file or a folder of part files.
     stream = spark.readStream.schema(schema).parquet(f"{root.rstrip('/')}/{table}.parque[t]")
-    query = rf.start_refresh(
-        stream, handler_for(f"{folder}/store"), f"{folder}/checkpoint", {"availableNow": True}
-    )
-    query.awaitTermination()
-    return f"{folder}/store"
+    handler = handler_for(f"{folder}/store")
+    rf.start_refresh(stream, handler, f"{folder}/checkpoint", {"availableNow": True}).awaitTermination()
+    return handler
 
 
-def _series_refresh(spark, root, store, table: str, batch: DataFrame) -> DataFrame:
+def _series_refresh(spark, root, store) -> rf.SeriesRefresh:
     catalog = read_catalog(spark, root)
-    kept = _run_refresh(
-        spark, root, SERIES_FETCHES, SERIES_FETCH_SCHEMA,
-        lambda folder: rf.SeriesRefresh(catalog, folder), "series", store,
+    return _refreshed(
+        spark, root, SERIES_FETCHES, SERIES_FETCH_SCHEMA, lambda folder: rf.SeriesRefresh(catalog, folder), "series", store
     )
-    return rf.read_maintained(spark, kept, table, batch.schema).select(*batch.columns)
-
-
-def _cube_refresh(spark, root, store, handler, name: str, table: str, batch: DataFrame) -> DataFrame:
-    kept = _run_refresh(spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, handler, name, store)
-    return rf.read_maintained(spark, kept, table, batch.schema).select(*batch.columns)
 
 
 def refresh_observations_stream(spark, root, store=None):
-    return _series_refresh(spark, root, store, rf.OBSERVATIONS, current_observations(spark, root))
+    return _series_refresh(spark, root, store).current_observations(spark)
 
 
 def refresh_status_stream(spark, root, store=None):
-    return _series_refresh(spark, root, store, rf.SERIES_STATUS, series_status(spark, root))
+    return _series_refresh(spark, root, store).series_status(spark)
 
 
 def refresh_kpis_stream(spark, root, store=None):
-    return _series_refresh(spark, root, store, rf.HEADLINE_KPIS, headline_kpis(spark, root))
+    return _series_refresh(spark, root, store).headline_kpis(spark)
 
 
 def refresh_contributions_stream(spark, root, store=None):
-    return _cube_refresh(
-        spark, root, store, rf.CubeRefresh, "contributions", rf.CONTRIBUTIONS,
-        top_contributions(spark, root),
-    )
+    job = _refreshed(spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, rf.CubeRefresh, "contributions", store)
+    return job.top_contributions(spark)
 
 
 def refresh_category_history_stream(spark, root, store=None):
-    return _cube_refresh(
-        spark, root, store, rf.CategoryHistoryRefresh, "category-history", rf.CATEGORY_HISTORY,
-        category_rate_history(spark, root),
-    )
+    job = _refreshed(spark, root, CUBE_FETCHES, CUBE_FETCH_SCHEMA, rf.CategoryHistoryRefresh, "category-history", store)
+    return job.category_rate_history(spark)
 
 
 def refresh_observation_history_stream(spark, root, store=None):
     catalog = read_catalog(spark, root)
-    kept = _run_refresh(
+    job = _refreshed(
         spark, root, SERIES_FETCHES, SERIES_FETCH_SCHEMA,
         lambda folder: rf.ObservationHistoryRefresh(catalog, folder), "observation-history", store,
     )
-    batch = merge_observation_history(spark, root)
-    return rf.read_maintained(spark, kept, rf.OBSERVATION_HISTORY, batch.schema).select(*batch.columns)
+    return job.merge_observation_history(spark)

@@ -29,7 +29,7 @@ from pricelens.sources import cube_feed as cf
 from pricelens.sources import series_feed as sf
 from pricelens.sources.fetches import single_fetches
 from pricelens.sources.tables import read_catalog, read_cube_fetches, read_series_fetches
-from pricelens.streaming.refresh import CATEGORY_HISTORY_COLUMNS, bucket_of
+from pricelens.streaming.refresh import CATEGORY_HISTORY_COLUMNS
 
 DEFAULT_BUCKETS = 64
 
@@ -37,7 +37,7 @@ DEFAULT_BUCKETS = 64
 def write_table(df: DataFrame, path: str, bucketed: bool = False, buckets: int = DEFAULT_BUCKETS) -> None:
     """Overwrite a Parquet table; with ``bucketed``, partition it by a hash bucket of the panel."""
     if bucketed:
-        df = df.withColumn("bucket", bucket_of(F.col("panel_id"), buckets))
+        df = df.withColumn("bucket", F.pmod(F.xxhash64("panel_id"), F.lit(buckets)).cast("int"))
         df.repartition("bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
     else:
         df.write.mode("overwrite").parquet(path)

@@ -1,45 +1,30 @@
 """Structured Streaming jobs that keep the derived tables current as fetches land.
 
-Fetches are read as a file stream; every micro-batch is merged with ``foreachBatch`` into tables
-kept under one store folder:
-
-- the *head* tables hold the key of the newest fetch of each source (flat series, with a status
-  summary) or panel (cube), chosen by (fetched_at, fetch_id), so a late or re-landed older fetch
-  never replaces a newer one; no body is kept;
-- the derived tables (observations, status, headline cards, contribution ranking, category
-  history) are patched for the sources and panels whose head a batch replaces.
-
-Tables are partitioned by a hash bucket of ``panel_id`` and each batch overwrites only the
-buckets it touches (dynamic partition overwrite). A batch is a pure function of the stored heads
-and its own rows, so replaying it after a failure gives the same tables; the stream checkpoint
-records which batches are done. Every touched bucket keeps one marker row (null ``panel_id``) so
-a bucket that becomes empty is still overwritten; the readers drop markers.
+Fetches are read as a file stream; ``foreachBatch`` adds what a micro-batch brings to tables under one store
+folder, which are merged on reading (:mod:`pricelens.streaming.changes`). The newest fetch of a source or panel
+counts, by (fetched_at, fetch_id), so the order in which fetches land doesn't matter, and neither does a batch
+that is run again after a failure. The stream checkpoint records which batches are done. No body is kept.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
 from pricelens.operators.basket import RANKING_COLUMNS, top_contributions
 from pricelens.plans.headline import DIFFUSION, HEADLINE, headline_kpis
 from pricelens.sources.cube_feed import (
     CUBE_COLUMNS,
+    RATE_VARIABLE,
+    WEIGHT_VARIABLE,
+    category_rate_history,
     flatten_cube_bodies,
     merge_category_values,
     rate_and_weight_rows,
-    RATE_VARIABLE,
-    WEIGHT_VARIABLE,
 )
-from pricelens.sources.fetches import dedupe_fetches, newest_fetches
-from pricelens.sources.tables import shared_checkpoint_folder
+from pricelens.sources.fetches import newest_fetches
 from pricelens.sources.series_feed import (
-    HEAD_SUMMARY_COLUMNS,
     OBSERVATION_COLUMNS,
     head_summary,
     merge_observation_history,
@@ -47,321 +32,142 @@ from pricelens.sources.series_feed import (
     parse_fetch_bodies,
     status_from_summary,
 )
+from pricelens.streaming.changes import CHANGE, ChangeTable, newest_of
 
-BUCKET = "bucket"
-DEFAULT_BUCKETS = 64
-
-SERIES_HEADS = "series_heads"
-OBSERVATIONS = "observations"
-SERIES_STATUS = "series_status"
-HEADLINE_KPIS = "headline_kpis"
-CUBE_HEADS = "cube_heads"
-CONTRIBUTIONS = "contributions"
-CATEGORY_HISTORY = "category_history"
-
-SERIES_HEAD_SCHEMA = (
-    "panel_id string, code int, fetch_id bigint, fetched_at timestamp, reason string, "
-    "n_dropped bigint, n_kept bigint, max_period date"
-)
-OBSERVATION_SCHEMA = (
-    "panel_id string, series_id string, family string, code int, period date, value double"
-)
-CUBE_HEAD_SCHEMA = "panel_id string, fetch_id bigint, fetched_at timestamp"
 CATEGORY_HISTORY_COLUMNS = (
     "panel_id", "category_name", "period", "rate", "weight", "rate_fetch_id", "weight_fetch_id",
 )
-CATEGORY_STATE_SCHEMA = (
-    "panel_id string, category_name string, period date, rate double, weight double, "
-    "rate_fetch_id bigint, weight_fetch_id bigint, rate_fetched_at timestamp, "
-    "weight_fetched_at timestamp, rate_source_pos bigint, weight_source_pos bigint"
-)
-
-
-def bucket_of(panel_id, buckets: int):
-    return F.pmod(F.xxhash64(panel_id), F.lit(buckets)).cast("int")
-
-
-def table_location(store: str, table: str) -> str:
-    return f"{store.rstrip('/')}/{table}"
-
-
-def read_maintained(
-    spark: SparkSession, store: str, table: str, schema: StructType | None = None
-) -> DataFrame:
-    """A maintained table without its bucket column and marker rows.
-
-    Before the first fetch has arrived there is no table; with a ``schema`` the result is then empty.
-    """
-    try:
-        df = spark.read.parquet(table_location(store, table))
-    except AnalysisException as error:
-        if schema is None or error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
-    return df.where(F.col("panel_id").isNotNull()).drop(BUCKET)
-
-
-@dataclass
-class _BucketStore:
-    spark: SparkSession
-    store: str
-    buckets: int
-
-    def __post_init__(self) -> None:
-        shared_checkpoint_folder(self.spark)
-
-    def read(self, table: str, schema: str | StructType, touched: list[int]) -> DataFrame:
-        """Rows of the touched buckets (markers dropped); empty before the first write."""
-        path = table_location(self.store, table)
-        try:
-            df = self.spark.read.parquet(path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return self.spark.createDataFrame([], schema)
-        cols = [c.strip().split(" ")[0] for c in schema.split(",")] if isinstance(schema, str) else schema.fieldNames()
-        return df.where(F.col(BUCKET).isin(touched) & F.col("panel_id").isNotNull()).select(*cols)
-
-    def overwrite(self, table: str, rows: DataFrame, touched: list[int]) -> None:
-        """Replace the touched buckets of a table with ``rows`` (plus one marker per bucket)."""
-        with_bucket = rows.withColumn(BUCKET, bucket_of(F.col("panel_id"), self.buckets))
-        markers = self.spark.createDataFrame([(b,) for b in touched], f"{BUCKET} int")
-        for field in with_bucket.schema.fields:
-            if field.name != BUCKET:
-                markers = markers.withColumn(field.name, F.lit(None).cast(field.dataType))
-        out = with_bucket.unionByName(markers.select(*with_bucket.columns))
-        (
-            out.repartition(BUCKET)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(table_location(self.store, table))
-        )
-
-
-def _touched_buckets(df: DataFrame, buckets: int) -> list[int]:
-    """Buckets a batch touches: at most ``buckets`` values."""
-    rows = df.select(bucket_of(F.col("panel_id"), buckets).alias("b")).distinct().collect()
-    return sorted(r["b"] for r in rows)
 
 
 class SeriesRefresh:
-    """Maintains the per-source head summaries, observations, status and headline cards.
+    """Keeps the newest fetch of every source, parsed, and the headline cards of every panel.
 
-    The state keeps no bodies: a batch parses only its own newest fetch per source, and only
-    sources whose head it replaces (or re-delivers) are rewritten in the observations.
+    The observations and the status are read from the parsed fetches. Cards are made anew for the panels whose
+    headline or diffusion series a batch brings.
     """
 
-    def __init__(self, catalog: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, catalog: DataFrame, store: str):
         self.catalog = catalog
-        self.store = store
-        self.buckets = buckets
-
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables = _BucketStore(spark, self.store, self.buckets)
-        incoming = parse_fetch_bodies(
-            newest_fetches(
-                batch.select("panel_id", "code", "fetch_id", "fetched_at", "body"),
-                ["panel_id", "code"],
-            )
-        ).drop("body", "entries").checkpoint()
-        touched = _touched_buckets(incoming, self.buckets)
-        if not touched:
-            return
-        source = ["panel_id", "code"]
-        old_heads = tables.read(SERIES_HEADS, SERIES_HEAD_SCHEMA, touched)
-        # A batch head wins when it is at least as new as the stored one: re-delivering the same
-        # fetch rewrites the same rows, so a replayed batch leaves the tables unchanged.
-        winners = (
-            incoming.join(
-                old_heads.select(*source, F.struct("fetched_at", "fetch_id").alias("_stored")),
-                source,
-                "left",
-            )
-            .where(
-                F.col("_stored").isNull() | (F.struct("fetched_at", "fetch_id") >= F.col("_stored"))
-            )
-            .drop("_stored")
-            .checkpoint()
+        self.sources = ChangeTable(
+            f"{store}/series_sources",
+            "panel_id string, code int, fetch_id bigint, fetched_at timestamp, reason string, n_dropped bigint, "
+            "kept array<struct<period:date,value:double>>",
+            newest_of("panel_id", "code"),
         )
-        heads = (
-            old_heads.join(winners.select(*source), source, "left_anti")
-            .unionByName(head_summary(winners).select(*HEAD_SUMMARY_COLUMNS))
-            .checkpoint()
+        card = headline_kpis(self.observations(catalog.sparkSession.createDataFrame([], self.sources.schema)))
+        self.cards = ChangeTable(
+            f"{store}/headline_kpis", f"panel_id string, card {card.schema.simpleString()}",
+            newest_of("panel_id", order=(CHANGE,)),
         )
-        old_observations = tables.read(OBSERVATIONS, OBSERVATION_SCHEMA, touched)
-        observations = (
-            old_observations.join(winners.select(*source), source, "left_anti")
-            .unionByName(observations_from_heads(winners, self.catalog))
-            .select(*OBSERVATION_COLUMNS)
-            .checkpoint()
-        )
-        status = status_from_summary(heads, self.catalog)
 
-        # Headline cards are recomputed only for panels whose headline or diffusion head the
-        # batch replaced; the other panels of the touched buckets keep their stored rows.
-        card_codes = self.catalog.where(F.col("family").isin(HEADLINE, DIFFUSION)).select("code")
-        changed = (
-            winners.join(F.broadcast(card_codes), "code", "left_semi").select("panel_id").distinct()
-        )
-        old_cards = tables.read(HEADLINE_KPIS, headline_kpis_schema(spark), touched)
-        kept_cards = old_cards.join(changed, "panel_id", "left_anti")
-        new_cards = headline_kpis(observations.join(changed, "panel_id", "left_semi"))
-        cards = kept_cards.unionByName(new_cards).select(*new_cards.columns).checkpoint()
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        if batch.isEmpty():
+            return
+        spark = batch.sparkSession
+        columns = ["panel_id", "code", "fetch_id", "fetched_at", "body"]
+        heads = parse_fetch_bodies(newest_fetches(batch.select(*columns), ["panel_id", "code"]))
+        self.sources.append(heads.select("panel_id", "code", "fetch_id", "fetched_at", "reason", "n_dropped", "kept"))
 
-        # The heads go last: a batch that fails before them is recomputed whole on replay.
-        tables.overwrite(OBSERVATIONS, observations, touched)
-        tables.overwrite(SERIES_STATUS, status, touched)
-        tables.overwrite(HEADLINE_KPIS, cards, touched)
-        tables.overwrite(SERIES_HEADS, heads, touched)
+        shown = self.catalog.where(F.col("family").isin(HEADLINE, DIFFUSION)).select("code")
+        touched = batch.join(shown, "code", "left_semi").select("panel_id").distinct()
+        sources = self.sources.read(spark).join(shown, "code", "left_semi").join(touched, "panel_id", "left_semi")
+        cards = headline_kpis(self.observations(sources))
+        cards = cards.select("panel_id", F.struct(*cards.columns).alias("card"))
+        # A panel that has no card any more gets a null one.
+        self.cards.append(touched.join(cards, "panel_id", "left"))
 
+    def observations(self, sources: DataFrame) -> DataFrame:
+        return observations_from_heads(sources, self.catalog).select(*OBSERVATION_COLUMNS)
 
-def headline_kpis_schema(spark: SparkSession) -> StructType:
-    empty = spark.createDataFrame(
-        [], "panel_id string, series_id string, family string, code int, period date, value double"
-    )
-    return headline_kpis(empty).schema
+    def current_observations(self, spark: SparkSession) -> DataFrame:
+        return self.observations(self.sources.read(spark))
 
+    def series_status(self, spark: SparkSession) -> DataFrame:
+        return status_from_summary(head_summary(self.sources.read(spark)), self.catalog)
 
-class CubeRefresh:
-    """Maintains the newest cube fetch of each panel (its key only) and its contribution ranking.
+    def headline_kpis(self, spark: SparkSession) -> DataFrame:
+        return self.cards.read(spark).where("card is not null").select("card.*")
 
-    A batch flattens only its own newest fetch per panel; panels whose head it replaces (or
-    re-delivers) get a new ranking, and a failed newest fetch removes the panel's ranking.
-    """
 
-    def __init__(self, store: str, buckets: int = DEFAULT_BUCKETS):
-        self.store = store
-        self.buckets = buckets
+class CubeRefresh:
+    """Keeps the contribution ranking of each panel's newest cube fetch; a failed fetch has an empty one."""
+
+    def __init__(self, store: str):
+        empty = "panel_id string, fetch_id bigint, variable_id string, category_id string, category_name string, " \
+            "period date, value double, source_pos bigint"
+        spark = SparkSession.active()
+        row = top_contributions(spark.createDataFrame([], empty).select(*CUBE_COLUMNS)).select(*RANKING_COLUMNS)
+        self.rankings = ChangeTable(
+            f"{store}/contributions",
+            f"panel_id string, fetch_id bigint, fetched_at timestamp, ranking array<{row.schema.simpleString()}>",
+            newest_of("panel_id"),
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables = _BucketStore(spark, self.store, self.buckets)
-        incoming = newest_fetches(
-            batch.select("panel_id", "fetch_id", "fetched_at", "body"), ["panel_id"]
-        ).checkpoint()
-        touched = _touched_buckets(incoming, self.buckets)
-        if not touched:
+        if batch.isEmpty():
             return
-        old_heads = tables.read(CUBE_HEADS, CUBE_HEAD_SCHEMA, touched)
-        winners = (
-            incoming.join(
-                old_heads.select("panel_id", F.struct("fetched_at", "fetch_id").alias("_stored")),
-                "panel_id",
-                "left",
-            )
-            .where(
-                F.col("_stored").isNull() | (F.struct("fetched_at", "fetch_id") >= F.col("_stored"))
-            )
-            .drop("_stored")
-            .checkpoint()
-        )
-        heads = (
-            old_heads.join(winners.select("panel_id"), "panel_id", "left_anti")
-            .unionByName(winners.select("panel_id", "fetch_id", "fetched_at"))
-            .checkpoint()
-        )
-        cube = rate_and_weight_rows(flatten_cube_bodies(winners, "fetch_id", "panel_id")).select(
-            *CUBE_COLUMNS
-        )
-        empty_ranking = top_contributions(spark.createDataFrame([], _cube_schema()))
-        old = tables.read(CONTRIBUTIONS, empty_ranking.schema, touched)
-        ranking = (
-            old.join(winners.select("panel_id"), "panel_id", "left_anti")
-            .unionByName(top_contributions(cube))
-            .select(*RANKING_COLUMNS)
-            .checkpoint()
+        heads = newest_fetches(batch.select("panel_id", "fetch_id", "fetched_at", "body"), ["panel_id"])
+        cube = rate_and_weight_rows(flatten_cube_bodies(heads, "fetch_id", "panel_id")).select(*CUBE_COLUMNS)
+        rankings = top_contributions(cube).groupBy("panel_id").agg(
+            F.collect_list(F.struct(*RANKING_COLUMNS)).alias("ranking")
         )
-        tables.overwrite(CONTRIBUTIONS, ranking, touched)
-        tables.overwrite(CUBE_HEADS, heads, touched)
+        self.rankings.append(heads.drop("body").join(rankings, "panel_id", "left"))
 
-
-def _cube_schema() -> str:
-    return (
-        "fetch_id bigint, panel_id string, variable_id string, category_id string, "
-        "category_name string, period date, value double, source_pos bigint"
-    )
+    def top_contributions(self, spark: SparkSession) -> DataFrame:
+        return self.rankings.read(spark).select(F.inline("ranking"))
 
 
 class CategoryHistoryRefresh:
-    """Upserts published rates and weights by (panel, exact name, month), newest fetch winning."""
-
-    def __init__(self, store: str, buckets: int = DEFAULT_BUCKETS):
-        self.store = store
-        self.buckets = buckets
+    """Keeps published rates and weights by (panel, exact name, month), the newest fetch winning."""
+
+    def __init__(self, store: str):
+        self.history = ChangeTable(
+            f"{store}/category_history",
+            "panel_id string, category_name string, period date, rate double, weight double, "
+            "rate_fetch_id bigint, weight_fetch_id bigint, rate_fetched_at timestamp, "
+            "weight_fetched_at timestamp, rate_source_pos bigint, weight_source_pos bigint",
+            _merged_categories,
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables = _BucketStore(spark, self.store, self.buckets)
-        flat = flatten_cube_bodies(dedupe_fetches(batch), "fetch_id", "panel_id", "fetched_at")
-        published = rate_and_weight_rows(flat).where(F.col("value").isNotNull()).select(
-            "panel_id", "category_name", "period", "variable_id", "value", "fetch_id",
-            "fetched_at", "source_pos",
-        ).checkpoint()
-        touched = _touched_buckets(published, self.buckets)
-        if not touched:
-            return
-        old = tables.read(CATEGORY_HISTORY, CATEGORY_STATE_SCHEMA, touched)
-        old_long = old.select(
-            "panel_id", "category_name", "period",
-            F.inline(
-                F.array(
-                    F.struct(
-                        F.lit(RATE_VARIABLE).alias("variable_id"), F.col("rate").alias("value"),
-                        F.col("rate_fetch_id").alias("fetch_id"),
-                        F.col("rate_fetched_at").alias("fetched_at"),
-                        F.col("rate_source_pos").alias("source_pos"),
-                    ),
-                    F.struct(
-                        F.lit(WEIGHT_VARIABLE).alias("variable_id"), F.col("weight").alias("value"),
-                        F.col("weight_fetch_id").alias("fetch_id"),
-                        F.col("weight_fetched_at").alias("fetched_at"),
-                        F.col("weight_source_pos").alias("source_pos"),
-                    ),
-                )
-            ),
-        ).where(F.col("value").isNotNull())
-        merged = merge_category_values(old_long.unionByName(published)).checkpoint()
-        tables.overwrite(CATEGORY_HISTORY, merged, touched)
-
-
-OBSERVATION_HISTORY = "observation_history"
-OBSERVATION_HISTORY_SCHEMA = (
-    "panel_id string, series_id string, period date, value double, fetch_id bigint, "
-    "fetched_at timestamp"
-)
+        if not batch.isEmpty():
+            self.history.append(category_rate_history(batch))
+
+    def category_rate_history(self, spark: SparkSession) -> DataFrame:
+        return self.history.read(spark).select(*CATEGORY_HISTORY_COLUMNS)
+
+
+def _merged_categories(rows: DataFrame) -> DataFrame:
+    fields = ("fetch_id", "fetched_at", "source_pos")
+    sides = [
+        F.struct(
+            F.lit(variable).alias("variable_id"), F.col(side).alias("value"),
+            *[F.col(f"{side}_{f}").alias(f) for f in fields],
+        )
+        for side, variable in (("rate", RATE_VARIABLE), ("weight", WEIGHT_VARIABLE))
+    ]
+    values = rows.select("panel_id", "category_name", "period", F.inline(F.array(*sides)))
+    return merge_category_values(values.where(F.col("value").isNotNull())).withColumn(CHANGE, F.lit(None).cast("long"))
 
 
 class ObservationHistoryRefresh:
-    """Upserts every usable fetch into the month-level history: each (panel, series, month)
-    keeps the value of the newest fetch (fetched_at, then fetch_id) that reported it."""
+    """Keeps the month-level history: each (panel, series, month) has the value of the newest fetch
+    (fetched_at, then fetch_id) that reported it."""
 
-    def __init__(self, catalog: DataFrame, store: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, catalog: DataFrame, store: str):
         self.catalog = catalog
-        self.store = store
-        self.buckets = buckets
+        self.history = ChangeTable(
+            f"{store}/observation_history",
+            "panel_id string, series_id string, period date, value double, fetch_id bigint, fetched_at timestamp",
+            newest_of("panel_id", "series_id", "period"),
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        tables = _BucketStore(spark, self.store, self.buckets)
-        incoming = merge_observation_history(batch, self.catalog).checkpoint()
-        touched = _touched_buckets(incoming, self.buckets)
-        if not touched:
-            return
-        old = tables.read(OBSERVATION_HISTORY, OBSERVATION_HISTORY_SCHEMA, touched)
-        merged = (
-            old.unionByName(incoming)
-            .groupBy("panel_id", "series_id", "period")
-            .agg(
-                F.max_by(
-                    F.struct("value", "fetch_id", "fetched_at"), F.struct("fetched_at", "fetch_id")
-                ).alias("_w")
-            )
-            .select("panel_id", "series_id", "period", "_w.value", "_w.fetch_id", "_w.fetched_at")
-            .checkpoint()
-        )
-        tables.overwrite(OBSERVATION_HISTORY, merged, touched)
+        if not batch.isEmpty():
+            self.history.append(merge_observation_history(batch, self.catalog))
+
+    def merge_observation_history(self, spark: SparkSession) -> DataFrame:
+        return self.history.read(spark).drop(CHANGE)
 
 
 def start_refresh(
@@ -371,7 +177,7 @@ def start_refresh(
     trigger: dict | None = None,
     name: str | None = None,
 ) -> StreamingQuery:
-    """Start a refresh job: ``handler`` merges each micro-batch into its tables.
+    """Start a refresh job: ``handler`` adds each micro-batch to its tables.
 
     ``trigger`` defaults to ``{"processingTime": "15 minutes"}``; pass ``{"availableNow": True}``
     to process what has landed and stop.
