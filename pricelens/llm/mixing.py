@@ -98,13 +98,15 @@ def copies_to_take(
 def mixed_documents(documents: DataFrame, **mix) -> DataFrame:
     """The documents of the mix, each row as often as it is taken, numbered by ``copy`` from 1.
 
-    A column ``copy`` of the input is replaced. Rows that are equal in ``doc_id``, ``source`` and size
-    are taken equally often. The parameters are those of ``copies_to_take``.
+    A column ``copy`` of the input is replaced. Every row is sampled for itself, whether or not it has an id of
+    its own. The parameters are those of ``copies_to_take``.
     """
-    taken = copies_to_take(documents, **mix).groupBy("doc_id", "source", "size").agg(F.max("copies").alias("copies"))
-    taken = taken.where("copies > 0").select(F.struct("doc_id", "source", "size").alias("of"), "copies")
-    rows = documents.select(F.struct("*").alias("row"), word_count("text").alias("size"))
-    same = [rows["row"][c].eqNullSafe(taken["of"][c]) for c in ("doc_id", "source")]
-    kept = rows.join(taken, [*same, rows["size"] == taken["of"]["size"]])
-    copies = kept.select("row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy"))
+    rows = stored(documents.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("number")))
+    # The text's hash comes before the number, so that the choice among rows without an id doesn't depend on
+    # how the table is split.
+    own_id = F.struct("row.doc_id", F.xxhash64("row.text").alias("text"), "number")
+    taken = copies_to_take(rows.select(own_id.alias("doc_id"), "row.source", "row.text"), **mix).where("copies > 0")
+    copies = rows.join(taken.select("doc_id.number", "copies"), "number").select(
+        "row", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")
+    )
     return copies.select(*[F.col("row")[c].alias(c) for c in documents.columns if c != "copy"], "copy")

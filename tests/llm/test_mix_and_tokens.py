@@ -68,3 +68,19 @@ def test_token_files_over_two_gigabytes(spark, tmp_path):
         tokens.write(np.array([9, 7], dtype="<u2").tobytes())
     got = document_token_counts(token_file_blocks(spark, str(tmp_path), block_bytes=16 << 20), separator=9).collect()
     assert sorted(tuple(r)[1:] for r in got) == [(0, 0, size // 2 - 2, True), (1, size // 2 - 1, 1, False)]
+
+
+def test_rows_without_an_id_are_sampled_one_by_one(spark):
+    rows = [(None, " w" * 5, s) for s in "abc" for _ in range(300)] + [(1, " w" * 5, "a")] * 30
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    taken = mixed_documents(documents).groupBy("source").count().collect()
+    targets = _targets({"a": 330 * 5, "b": 1500, "c": 1500})
+    for source, n in taken:
+        assert abs(5 * n - targets[source]) <= 5, (source, n, targets)
+
+
+def test_mix_is_the_same_however_the_table_is_split(spark):
+    rows = [(i if i % 3 else None, f"{i % 50} " * (i % 7), "ab"[i % 2]) for i in range(500)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixes = [sorted(map(repr, mixed_documents(documents.repartition(n)).collect())) for n in (1, 5)]
+    assert mixes[0] == mixes[1]
