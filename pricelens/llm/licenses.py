@@ -3,8 +3,9 @@
 Texts are reduced to lower-case words with one space between them, so a rule is a regular expression over
 words. Every rule has a keyword that must be among a text's words before its expression is tried, and a
 priority. Where detections overlap, one that lies inside another of the same or a higher priority is
-dropped: "apache license version 2 0" hides the "apache license" within it. All of this happens within a
-row, without a join or a shuffle.
+dropped: "apache license version 2 0" hides the "apache license" within it. Texts are searched where they
+are read; only the places of matches are sorted and compared, as rows of their own, so a text may hold any
+number of them.
 """
 
 from __future__ import annotations
@@ -12,9 +13,11 @@ from __future__ import annotations
 from itertools import product
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricelens.llm.stored import stored
+
 #: label, keyword, SPDX identifier as words, and how the license is named in running text.
 LICENSES = (
     ("apache-1.1", "apache", "apache 1 1", r"apache (?:software )?license (?:version )?1 1"),
@@ -111,21 +114,18 @@ PASSAGES = (
     ("mit", "permission", r"permission is hereby granted free of charge to any person obtaining a copy"),
     ("isc", "permission", r"permission to use copy modify and or distribute this software for any purpose"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms"),
-    ("gpl", "warranty", r"without even the implied warranty of merchantability or fitness for a particular purpose"),
     ("apache-2.0", "compliance", r"you may not use this file except in compliance with the license"),
     ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
     ("public-domain", "domain", r"(?:dedicated to|released into|placed in|in) the public domain"),
-    ("all-rights-reserved", "reserved", r"all rights reserved"),
 )
 
-#: A text without any of these words or phrases matches no rule.
-_GATE = (
-    r" (?:\w*licen[sc]\w*|spdx|permission|redistribution|warranty|domain|reserved"
-    r"|bsd|cc|cc0|cddl|creative|eupl|[al]?gpl(?:v?[23])?|mpl(?:v?2)?|wtfpl"
-    r"|under (?:the )?(?:terms of )?(?:the )?(?:apache|isc|mit|zlib)) "
+#: Words of which every rule needs one, but for names that count only in a sentence about a license.
+_TELLING = (
+    r"\w*licen[sc]\w*|spdx|permission|redistribution|domain|bsd|cc|cc0|cddl|creative|eupl|[al]?gpl(?:v?[23])?"
+    r"|mpl(?:v?2)?|wtfpl"
 )
 _OTHER = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_SPAN = "struct<start:int,stop:int,priority:int,confidence:double,label:string>"
+_SPAN = "struct<start:long,stop:long,priority:int,confidence:double,label:string>"
 
 
 class Rule(NamedTuple):
@@ -153,6 +153,13 @@ def signature_rules() -> list[Rule]:
     return named + [Rule(label, keyword, 2, 0.85, f" {words}(?= )") for label, keyword, words in PASSAGES]
 
 
+def gate() -> str:
+    """An expression that any text with a match of :func:`signature_rules` matches too."""
+    names = "|".join(sorted({keyword for _, keyword, _ in NAMES_IN_SENTENCES}))
+    sentences = [form.format(name=f"(?:{names})") for *_, keyword, form in REFERENCES if keyword is None and form != "{name}"]
+    return f" (?:{_TELLING}|{'|'.join(sentences)}) "
+
+
 def license_scan(documents: DataFrame, phrases: dict[str, str], rules: list[Rule] | None = None) -> DataFrame:
     """Phrases and licenses found in every row of ``documents``.
 
@@ -160,7 +167,7 @@ def license_scan(documents: DataFrame, phrases: dict[str, str], rules: list[Rule
     non-ASCII characters in lower case. ``phrases`` maps plain phrases of words to labels. Returns
     ``doc_id``, ``n_words``, ``phrase_places`` (per phrase: label, number of places, first and last word),
     and ``detections`` (label, confidence, start and stop in the text of single-spaced words), in text
-    order. A null or empty text has no words and no detections; repeated rows are each scanned.
+    order. With ``rules`` of your own, every text is searched for their keywords. A null or empty text has no words and no detections; repeated rows are each scanned.
     """
     spaced = F.concat(F.lit(" "), F.regexp_replace(F.lower(F.coalesce("text", F.lit(""))), _OTHER, " "), F.lit(" "))
     texts = documents.select("doc_id", spaced.alias("spaced")).select(
@@ -168,11 +175,17 @@ def license_scan(documents: DataFrame, phrases: dict[str, str], rules: list[Rule
     )
     n_words = F.when(F.length("t") > 1, F.regexp_count("t", F.lit(" ")) - 1).otherwise(0).cast("long")
     texts = texts.select("doc_id", "t", n_words.alias("n_words"))
-    found = F.when(F.col("t").rlike(_GATE), _detections(F.col("t"), rules or signature_rules()))
+    found = _matches(F.col("t"), rules or signature_rules())
     places = F.array(*[_places(phrase, label) for phrase, label in phrases.items()])
-    return texts.select(
-        "doc_id", "n_words", places.alias("phrase_places"),
-        F.coalesce(_uncontained(found), F.array().cast(f"array<{_SPAN}>")).alias("detections"),
+    searched = stored(texts.select(
+        F.monotonically_increasing_id().alias("row"), "doc_id", "n_words", places.alias("phrase_places"),
+        (found if rules else F.when(F.col("t").rlike(gate()), found)).alias("found"),
+    ))
+    detections = _uncontained(_spans(searched)).groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop", "priority", "confidence", "label"))).alias("detections")
+    )
+    return searched.drop("found").join(detections, "row", "left").select(
+        "doc_id", "n_words", "phrase_places", F.coalesce("detections", F.array().cast(f"array<{_SPAN}>")).alias("detections")
     )
 
 
@@ -190,48 +203,43 @@ def _places(phrase: str, label: str) -> Column:
     )
 
 
-def _detections(text: Column, rules: list[Rule]) -> Column:
-    """Every match of every rule whose keyword the text holds."""
+def _matches(text: Column, rules: list[Rule]) -> Column:
+    """Each rule that matches, with the lengths of its matches and of the text before each of them."""
     table = F.array(*[
         F.struct(F.lit(r.keyword).alias("keyword"), F.lit(r.words).alias("words"), F.lit(r.priority).alias("priority"),
                  F.lit(r.confidence).alias("confidence"), F.lit(r.label).alias("label"))
         for r in rules
     ])
 
-    def matches(rule: Column) -> Column:
-        between, hits = F.split(text, rule["words"], -1), F.regexp_extract_all(text, rule["words"], F.lit(0))
-        lengths = F.zip_with(hits, F.slice(between, 1, F.size(hits)), lambda hit, gap: F.struct(
-            F.length(gap).alias("gap"), F.length(hit).alias("hit")))
-
-        def place(state: Column, step: Column) -> Column:
-            start = state["at"] + step["gap"]
-            span = F.struct(start.alias("start"), (start + step["hit"]).alias("stop"), rule["priority"].alias("priority"),
-                            rule["confidence"].alias("confidence"), rule["label"].alias("label"))
-            return F.struct((start + step["hit"]).alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-        return F.aggregate(lengths, _state("at", "int"), place, lambda state: state["spans"])
+    def lengths(rule: Column) -> Column:
+        gaps = F.transform(F.split(text, rule["words"], -1), F.length)
+        hits = F.transform(F.regexp_extract_all(text, rule["words"], F.lit(0)), F.length)
+        return F.struct(
+            rule["priority"].alias("priority"), rule["confidence"].alias("confidence"), rule["label"].alias("label"),
+            F.arrays_zip(F.slice(gaps, 1, F.size(hits)).alias("gap"), hits.alias("hit")).alias("steps"),
+        )
 
     present = F.filter(table, lambda rule: F.contains(text, F.concat(F.lit(" "), rule["keyword"], F.lit(" "))))
-    return F.flatten(F.transform(present, matches))
-
+    return F.filter(F.transform(present, lengths), lambda rule: F.size(rule["steps"]) > 0)
 
-def _state(name: str, kind: str) -> Column:
-    start = F.lit(0) if kind == "int" else F.array(F.lit(0), F.lit(0), F.lit(0))
-    return F.struct(start.alias(name), F.array().cast(f"array<{_SPAN}>").alias("spans"))
 
-
-def _uncontained(spans: Column) -> Column:
-    """Drop a span inside another of at least its priority; of equal spans the first by label stays."""
-    ordered = F.transform(
-        F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], -s["stop"], -s["priority"], s["label"], s.alias("span")))),
-        lambda s: s["span"],
+def _spans(searched: DataFrame) -> DataFrame:
+    """Every match with its place in the text."""
+    rules = searched.select("row", F.posexplode("found").alias("rule", "of"))
+    steps = rules.select(
+        "row", "rule", "of.priority", "of.confidence", "of.label", F.posexplode("of.steps").alias("number", "step")
     )
+    before = Window.partitionBy("row", "rule").orderBy("number")
+    stop = F.sum(F.col("step.gap") + F.col("step.hit")).over(before)
+    return steps.withColumn("stop", stop).withColumn("start", F.col("stop") - F.col("step.hit"))
 
-    def keep(state: Column, span: Column) -> Column:
-        # reach[p - 1] is how far spans of priority p or more extend so far.
-        inside = F.get(state["reach"], span["priority"] - 1) >= span["stop"]
-        reach = F.transform(state["reach"], lambda r, i: F.when(i < span["priority"], F.greatest(r, span["stop"])).otherwise(r))
-        kept = F.when(inside, state["spans"]).otherwise(F.concat(state["spans"], F.array(span)))
-        return F.struct(reach.alias("reach"), kept.alias("spans"))
 
-    return F.aggregate(ordered, _state("reach", "array"), keep, lambda state: state["spans"])
+def _uncontained(spans: DataFrame) -> DataFrame:
+    """Leave out spans inside another of at least their priority; of equal spans the first by label stays."""
+    earlier = Window.partitionBy("row").orderBy("start", F.desc("stop"), F.desc("priority"), "label", "rule").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    # How far spans of each priority or more extend before this one.
+    reach = F.array(*[F.max(F.when(F.col("priority") >= p, F.col("stop"))).over(earlier) for p in (1, 2, 3)])
+    inside = F.get(reach, F.col("priority") - 1) >= F.col("stop")
+    return spans.withColumn("inside", inside).where(~F.coalesce("inside", F.lit(False)))

@@ -31,7 +31,7 @@ class Ftrl(NamedTuple):
     beta: float = 1.0
     l1: float = 5.0
     l2: float = 0.0
-    passes: int = 4
+    passes: int = 2
 
 
 class Model(NamedTuple):

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
+from re import _constants as tokens, _parser as parser
 
 from pyspark.sql import functions as F
 
-from pricelens.llm.licenses import license_scan, signature_rules
+from pricelens.llm.licenses import gate, license_scan, signature_rules
 from pricelens.llm.quality_rules import judged_documents, kept_documents, text_statistics
 from pricelens.llm.toxicity import toxicity_scores, train_toxicity
 from pricelens.llm.url_templates import UrlRule, judged_urls
@@ -68,13 +70,51 @@ def test_common_wordings_name_their_license(spark):
         "MPL 2.0": "mpl-2.0", "LGPL v2.1": "lgpl-2.1", "LGPLv2.1": "lgpl-2.1", "LGPL-3.0": "lgpl-3.0", "LGPL 2.0": "lgpl-2.0",
         "licensed under the GPL": "gpl", "GPL2": "gpl-2.0", "GPL v3": "gpl-3.0", "GPLv3+": "gpl-3.0", "AGPLv3": "agpl-3.0",
         "released under MIT": "mit", "GNU Lesser General Public License": "lgpl", "GNU Affero General Public License v3": "agpl-3.0",
-        "Eine License mit dem Apache auf BSD": None,
+        "Eine License mit dem Apache auf BSD": None, "Use is governed by the Apache 2.0": "apache-2.0", "covered by MIT": "mit",
+        "All rights reserved": None,
     }
     documents = spark.createDataFrame(list(enumerate(wordings)), "doc_id long, text string")
     found = {r.doc_id: {d.label for d in r.detections} for r in license_scan(documents, {"mit license": "mit"}).collect()}
     assert {w: found[i] for i, w in enumerate(wordings)} == {w: {label} - {None} for w, label in wordings.items()}
 
 
+def _shortest(pattern) -> str:
+    """A text that the expression matches: first branches, and no more repeats than needed."""
+    text = ""
+    for kind, value in pattern:
+        if kind is tokens.LITERAL:
+            text += chr(value)
+        elif kind is tokens.SUBPATTERN:
+            text += _shortest(value[-1])
+        elif kind is tokens.BRANCH:
+            text += _shortest(value[1][0])
+        elif kind is tokens.MAX_REPEAT:
+            text += _shortest(value[2]) * value[0]
+        elif kind is tokens.IN:
+            text += "4" if value[0][0] is tokens.CATEGORY else chr(value[0][1])
+        elif kind not in (tokens.ASSERT, tokens.ASSERT_NOT):
+            raise ValueError(kind)
+    return text
+
+
+def test_every_rule_passes_the_gate(spark):
+    rules = signature_rules()
+    examples = [_shortest(parser.parse(rule.words)) + " " for rule in rules]
+    assert all(re.search(rule.words, example) for rule, example in zip(rules, examples))
+    assert not [example for example in examples if not re.search(gate(), example)]
+
+
+def test_licenses_in_odd_rows(spark):
+    """Repeated rows, clashing column names, and a text with very many matches."""
+    rows = [(1, "the MIT License " * 100_000, 5, "x"), (2, "the mpl 2.0", 5, "x"), (2, "the mpl 2.0", 5, "x"), (None, "GPL", 5, "x")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, row int, label string")
+    found = license_scan(documents, {"mit license": "mit"}).collect()
+    assert sorted((r.doc_id or 0, len(r.detections), r.detections[0].label) for r in found) == [
+        (0, 1, "gpl"), (1, 100_000, "mit"), (2, 1, "mpl-2.0"), (2, 1, "mpl-2.0")
+    ]
+    assert next(r for r in found if r.doc_id == 1).detections[-1].stop == 16 * 100_000
+
+
 def test_urls_follow_rules_and_then_templates(spark):
     rules = [UrlRule("block", "a.example", "/ads/"), UrlRule("allow", "a.example", "/ads/ok/")]
     urls = [f"http://x.a.example/ads/{i}?q" for i in range(40)] + [
