@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from pricelens.functions.columns import hierarchy_level as level, level_code
 from pricelens.operators import basket as bk
+from pricelens.operators import category_comparison as cc
 from pricelens.operators import core_inflation as ci
 from pricelens.operators import panel as pn
+from pricelens.operators import seasonal
 from pricelens.operators import series as sr
 from pricelens.plans import families as fam
 from pricelens.plans import headline as hd
@@ -111,6 +113,10 @@ def out_of_order_fetches(spark, root):
     return fm.out_of_order_fetches(read_series_fetches(spark, root))
 
 
+def first_release_reliability(spark, root):
+    return fm.first_release_reliability(read_series_fetches(spark, root), read_catalog(spark, root))
+
+
 def series_skew_profile(spark, root):
     return fm.feed_skew_profile({
         SERIES_FETCHES: (read_series_fetches(spark, root), "code"),
@@ -172,6 +178,14 @@ def contributions_12m(spark, root):
     )
 
 
+def category_rate_outliers(spark, root):
+    return cc.category_rate_outliers(cf.category_rate_history(read_cube_fetches(spark, root)))
+
+
+def regional_gap_drivers(spark, root):
+    return cc.regional_gap_drivers(cf.category_rate_history(read_cube_fetches(spark, root)))
+
+
 def pair_rate_weight(spark, root):
     return bk.pair_rate_weight(_cube(spark, root))
 
@@ -223,6 +237,10 @@ def moving_average(spark, root):
     return sr.moving_average(observations(spark, root))
 
 
+def seasonally_adjusted_rates(spark, root):
+    return seasonal.seasonally_adjusted_rates(observations(spark, root).where(F.col("family") != hd.DIFFUSION))
+
+
 def monthly_change(spark, root):
     return sr.monthly_change(observations(spark, root))
 
@@ -359,7 +377,7 @@ def annual_target_check(spark, root):
 
 
 def publish_reports(spark, root, store: str | None = None):
-    """Writes a new edition of all reports to ``store`` (by default in the shared checkpoint folder) and lists it."""
+    """Brings the reports in ``store`` up to date (by default a new one in the shared checkpoint folder) and lists them."""
     return pb.publish_reports(spark, root, store or f"{shared_checkpoint_folder(spark)}/pricelens-{uuid.uuid4().hex}")
 
 

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricelens.functions.columns import utc_month
+from pricelens.functions.columns import rounded, utc_month
 from pricelens.sources.fetches import dedupe_fetches, single_fetches
-from pricelens.sources.series_feed import parse_fetch_bodies, rows_where
+from pricelens.sources.series_feed import parse_fetch_bodies, rows_where, series_rows
 from pricelens.sources.tables import shared_checkpoint_folder
 
 SOURCE = ("panel_id", "code")
@@ -161,3 +161,22 @@ def feed_skew_profile(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
         F.sum("n_rows").over(panel).alias("panel_rows"),
         (F.col("n_rows") / F.col("feed_rows")).alias("row_share"),
     )
+
+
+def first_release_reliability(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per catalog series: how often and how far the first published value of a month was revised in the end.
+
+    Months that a source's first usable fetch already held are left out, as their first release wasn't seen.
+    """
+    order = F.struct("fetched_at", "fetch_id")
+    months = series_rows(fetches).join(catalog.select("code", "series_id"), "code").groupBy("panel_id", "series_id", "period").agg(
+        F.min(order).alias("since"), F.min_by("value", order).alias("first"), F.max_by("value", order).alias("final")
+    )
+    seen = F.col("since") > F.min("since").over(Window.partitionBy("panel_id", "series_id"))
+    revised = months.withColumn("seen", seen).where("seen").withColumn("revision", F.col("final") - F.col("first"))
+    size = F.abs("revision")
+    return revised.groupBy("series_id").agg(
+        F.count("*").alias("n_months"), F.count_if(F.col("final") != F.col("first")).alias("n_revised"),
+        rounded(F.avg("revision")).alias("mean_revision"), rounded(F.avg(size)).alias("mean_abs_revision"),
+        rounded(F.max(size)).alias("max_abs_revision"),
+    )
