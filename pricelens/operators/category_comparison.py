@@ -56,10 +56,10 @@ def regional_gap_drivers(history: DataFrame, national_panel: str = NATIONAL_PANE
         F.coalesce("national_rate", "rate").alias("national_rate"),
         F.coalesce("national_weight", F.lit(0.0)).alias("national_weight"),
     )
-    effects = both.select(
-        "*",
-        ((F.col("weight") + F.col("national_weight")) / 2 * (F.col("rate") - F.col("national_rate")) / 100).alias("rate_effect"),
-        ((F.col("weight") - F.col("national_weight")) * (F.col("rate") + F.col("national_rate")) / 2 / 100).alias("weight_effect"),
-    )
+    rate, weight, national_rate, national_weight = map(F.col, ("rate", "weight", "national_rate", "national_weight"))
+    effects = both.withColumns({
+        "rate_effect": (weight + national_weight) / 2 * (rate - national_rate) / 100,
+        "weight_effect": (weight - national_weight) * (rate + national_rate) / 2 / 100,
+    })
     gap = F.sum(F.col("rate_effect") + F.col("weight_effect")).over(Window.partitionBy("panel_id", "period"))
     return effects.withColumn("total_gap", gap)

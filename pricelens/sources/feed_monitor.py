@@ -169,7 +169,8 @@ def first_release_reliability(fetches: DataFrame, catalog: DataFrame) -> DataFra
     Months that a source's first usable fetch already held are left out, as their first release wasn't seen.
     """
     order = F.struct("fetched_at", "fetch_id")
-    months = series_rows(fetches).join(catalog.select("code", "series_id"), "code").groupBy("panel_id", "series_id", "period").agg(
+    rows = series_rows(fetches).join(catalog.select("code", "series_id"), "code")
+    months = rows.groupBy("panel_id", "series_id", "period").agg(
         F.min(order).alias("since"), F.min_by("value", order).alias("first"), F.max_by("value", order).alias("final")
     )
     seen = F.col("since") > F.min("since").over(Window.partitionBy("panel_id", "series_id"))
