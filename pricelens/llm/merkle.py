@@ -38,9 +38,9 @@ def merkle_manifest(rows: DataFrame, tree: str, order: Sequence[str], leaf: str
     left of them, have a parent: the digest of their digests. ``subroot`` is the digest at the top of a row's
     tree; the subroots, ordered by ``tree``, are joined in the same way to ``root``.
 
-    Columns of ``rows`` with these three names are replaced. ``proof`` lists, from the leaf upwards, the digests ``before`` and ``after`` each node in its run of
-    siblings; :func:`folded_root` goes along it. An empty table has an empty manifest. Pass narrow rows: all
-    columns are carried along.
+    Columns of ``rows`` with these three names are replaced. ``proof`` lists, from the leaf upwards, the digests
+    ``before`` and ``after`` each node in its run of siblings; :func:`folded_root` goes along it. An empty table
+    has an empty manifest. Pass narrow rows: all columns are carried along.
     """
     leaves = rows.select(
         F.struct(tree).alias("tree"), F.struct("*").alias("row"), F.col(leaf).alias("leaf"), F.struct(*order).alias("at")
