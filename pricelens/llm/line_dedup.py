@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from pricelens.llm.stored import stored
 
-MAX_EDITS = 1
+MAX_EDITS = 3
 MIN_CHARS = 20
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
@@ -63,16 +63,56 @@ def without_repeated_lines(documents: DataFrame, **how) -> DataFrame:
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
     """Pairs ``a``, ``b`` of different ``line`` digests whose ``text`` is within ``max_edits`` edits."""
     long_enough = lines.where(F.length("text") >= max(min_chars, 2 * max_edits + 2))
-    keys = long_enough.select(F.xxhash64("line").alias("h"), F.explode(_keys(max_edits)).alias("k")).select("h", "k.key")
+    keys = long_enough.select(F.xxhash64("line").alias("h"), _keys(max_edits).alias("keys")).select("h", F.explode_outer("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
     candidates = stored(keys.join(shared, "key", "left_semi").select("h").distinct())
     texts = long_enough.withColumn("h", F.xxhash64("line")).join(candidates, "h", "left_semi")
-    texts = stored(texts.select("line", "text").distinct())
-    keyed = texts.select("line", "text", F.explode(_keys(max_edits)).alias("k")).select("line", "text", "k.*")
-    index = keyed.where("own").select("key", F.col("line").alias("a"), F.col("text").alias("text_a"))
-    probes = keyed.select("key", F.col("line").alias("b"), F.col("text").alias("text_b"))
-    near = banded_distance(F.col("text_a"), F.col("text_b"), max_edits) <= max_edits
-    return index.join(probes, "key").where((F.col("a") != F.col("b")) & near).select("a", "b").distinct()
+    bits = F.struct(_bits(F.split("text", " ")).alias("words"), _bits(F.split("text", "")).alias("characters"))
+    texts = stored(texts.select("line", "text", bits.alias("bits")).distinct())
+    keyed = texts.select("line", "bits", _keys(max_edits).alias("keys")).select("line", "bits", F.posexplode_outer("keys").alias("i", "key"))
+    index = keyed.where(F.col("i") <= max_edits).select("key", F.col("line").alias("a"), F.col("bits").alias("bits_a"))
+    probes = keyed.select("key", F.col("line").alias("b"), F.col("bits").alias("bits_b"))
+    # An edit replaces at most one character by another, and two words by one or one by two.
+    flipped = lambda of: F.bit_count(F.col(f"bits_a.{of}").bitwiseXOR(F.col(f"bits_b.{of}")))
+    alike = (flipped("characters") <= 2 * max_edits) & (flipped("words") <= 3 * max_edits)
+    found = index.join(probes, "key").where((F.col("a") != F.col("b")) & alike)
+    pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    text = texts.select("line", "text")
+    compared = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
+    return compared.where(_differing_distance(max_edits) <= max_edits).select("a", "b")
+
+
+def _bits(items: Column) -> Column:
+    """64 bits, of which each item of an array flips one chosen by its hash."""
+    bit = lambda item: F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(item), F.lit(64)))
+    return F.aggregate(items, F.lit(0).cast("long"), lambda bits, item: bits.bitwiseXOR(bit(item)))
+
+
+def _differing_distance(max_edits: int) -> Column:
+    """``banded_distance`` of ``text_a`` and ``text_b``, run only from their first to their last difference."""
+    pair = F.struct(
+        F.col("text_a").alias("a"), F.col("text_b").alias("b"), _common_start(F.col("text_a"), F.col("text_b")).alias("same")
+    )
+    rest = lambda text, same: F.substring(text, F.greatest(same - max_edits, F.lit(0)) + 1, F.length(text))
+    tails = lambda p: F.struct(F.reverse(rest(p["a"], p["same"])).alias("a"), F.reverse(rest(p["b"], p["same"])).alias("b"))
+    middle = lambda p: _let(
+        F.struct(p["a"].alias("a"), p["b"].alias("b"), _common_start(p["a"], p["b"]).alias("same")),
+        lambda q: banded_distance(rest(q["a"], q["same"]), rest(q["b"], q["same"]), max_edits),
+    )
+    return _let(pair, lambda p: _let(tails(p), middle))
+
+
+def _common_start(a: Column, b: Column) -> Column:
+    """How many characters two texts have in common at their start, found by steps of halving length."""
+    shorter = F.least(F.length(a), F.length(b))
+    steps = F.sequence(F.length(F.bin(shorter)) - 1, F.lit(0), F.lit(-1))
+
+    def longer(same: Column, step: Column) -> Column:
+        size = F.call_function("shiftleft", F.lit(1), step)
+        equal = F.substring(a, same + 1, size) == F.substring(b, same + 1, size)
+        return F.when((same + size <= shorter) & equal, same + size).otherwise(same)
+
+    return F.aggregate(steps, F.lit(0), longer)
 
 
 def banded_distance(a: Column, b: Column, max_edits: int) -> Column:
@@ -134,20 +174,26 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _keys(max_edits: int) -> Column:
-    """Lookup keys of ``text``: its own segments, and substrings that may be segments of a shorter line."""
+    """Lookup keys of ``text``: its own segments first, then substrings that may be segments of a shorter line."""
     segments = max_edits + 1
-
-    def key(shorter: int, i: int, shift: int) -> Column:
-        length = F.length("text") - shorter
-        begin, end = F.floor(length * i / segments), F.floor(length * (i + 1) / segments)
-        piece = F.substring("text", (begin + shift + 1).cast("int"), (end - begin).cast("int"))
-        own = shorter == 0 and shift == 0
-        return F.struct(F.xxhash64(length, F.lit(i), piece).alias("key"), F.lit(own).alias("own"))
-
+    own = [(0, i, 0) for i in range(segments)]
     # A segment moves by no more than the edits left of it, nor than those that the rest can undo.
-    return F.array(*[
-        key(shorter, i, shift)
+    moved = [
+        (shorter, i, shift)
         for shorter in range(segments)
         for i in range(segments)
         for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1)
+        if shorter or shift
+    ]
+    places = F.array(*[
+        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
+        for shorter, i, shift in own + moved
     ])
+
+    def key(line_length: Column, place: Column) -> Column:
+        length = line_length - place["shorter"]
+        begin, end = (F.call_function("div", length * i, F.lit(segments)).cast("int") for i in (place["i"], place["i"] + 1))
+        return F.xxhash64(length, place["i"], F.substring("text", begin + place["shift"] + 1, end - begin))
+
+    # As one expression over a constant array, the compiled code stays small enough for the JVM to optimise.
+    return _let(F.length("text"), lambda length: F.transform(places, lambda place: key(length, place)))

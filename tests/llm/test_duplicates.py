@@ -100,3 +100,11 @@ def test_repeated_lines_are_taken_out(spark, no_documents):
         1: f"first\n{page}\n", 2: "second\n", 3: "", 4: None, 5: "", None: page,
     }
     assert repeated_lines(no_documents).count() == 0
+
+
+def test_lines_that_differ_in_a_date_repeat_each_other(spark):
+    """Up to three characters may differ; the fourth makes a line of its own."""
+    start = "Minutes of the harbour board, taken down on "
+    rows = [(i, start + day) for i, day in enumerate(["12 March 2021", "27 March 2021", "27 March 2130", "5 October 1999"])]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: r.dropped for r in found.collect()} == {1: [0], 2: [0]}
