@@ -65,6 +65,8 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
     long_enough = lines.where(F.length("text") >= max(min_chars, 2 * max_edits + 2))
     keys = long_enough.select(F.xxhash64("line").alias("h"), _keys(max_edits).alias("keys")).select("h", F.explode_outer("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
+    # Once stored, their size is known before the join is planned: while they are few, no key is shuffled again.
+    shared = stored(shared.select("key"))
     candidates = stored(keys.join(shared, "key", "left_semi").select("h").distinct())
     texts = long_enough.withColumn("h", F.xxhash64("line")).join(candidates, "h", "left_semi")
     bits = F.struct(_bits(F.split("text", " ")).alias("words"), _bits(F.split("text", "")).alias("characters"))
