@@ -1,6 +1,6 @@
 """Ready-made jobs over a folder of landed tables: each takes ``(spark, root)`` and returns a
 DataFrame (lazy, except the refresh jobs, which run their stream to completion first, and the
-vintages and published reports, which are written first).
+vintages and published reports, which are written first; those on observations count the panels).
 
 ``root`` is a folder holding ``series_fetches``, ``cube_fetches``, ``series_catalog`` and
 ``rate_targets`` as Parquet tables.

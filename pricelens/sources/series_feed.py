@@ -10,6 +10,7 @@ unusable, or when two kept entries fall in one month; entries whose value is unu
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,9 @@ SERIES_PAYLOAD_SCHEMA = "array<struct<data:string, valor:string>>"
 # Reasons a fetch gives no rows, in the order they are checked.
 FAILED, BAD_DATE, DUPLICATE_MONTH, EMPTY = "failed", "bad_date", "duplicate_month", "empty"
 
+#: Panels that one task holds on average. Reports sort a panel's rows several times, which takes up to 4 MB for each.
+PANELS_PER_TASK = 100
+
 OBSERVATION_COLUMNS = ("panel_id", "series_id", "family", "code", "period", "value")
 STATUS_COLUMNS = (
     "panel_id", "code", "series_id", "status", "fetch_id", "fetched_at", "n_values", "n_dropped",
@@ -120,8 +124,19 @@ def source_heads(fetches: DataFrame) -> DataFrame:
     return parse_fetch_bodies(heads)
 
 
-def observations_from_heads(heads: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Observations of parsed source heads whose code is in the catalog.
+def panel_partitions(rows: DataFrame) -> int:
+    """Number of partitions for the panels of ``rows``, so that a task holds about ``PANELS_PER_TASK`` at most.
+
+    Left to itself, Spark sizes partitions by their compressed bytes. Observations compress so well that a few
+    MB of them take hundreds in memory. Counting runs a job that reads the column ``panel_id`` alone.
+    """
+    panels = rows.agg(F.approx_count_distinct("panel_id")).first()[0]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return max(1, min(panels, cores), math.ceil(panels / PANELS_PER_TASK))
+
+
+def observations_from_heads(heads: DataFrame, catalog: DataFrame, partitions: int) -> DataFrame:
+    """Observations of parsed source heads whose code is in the catalog, in so many partitions.
 
     The result is hash-partitioned by ``panel_id``: every per-panel and per-series report
     (windows and aggregates keyed by the panel) then runs without another shuffle, and a panel
@@ -129,12 +144,13 @@ def observations_from_heads(heads: DataFrame, catalog: DataFrame) -> DataFrame:
     """
     cat = catalog.select("code", "series_id", "family")
     rows = explode_kept(heads.join(cat, "code"), "panel_id", "series_id", "family", "code")
-    return rows.repartition("panel_id")
+    return rows.repartition(partitions, "panel_id")
 
 
 def current_observations(fetches: DataFrame, catalog: DataFrame) -> DataFrame:
     """Current monthly observations: each source's newest fetch replaces its history whole."""
-    return observations_from_heads(source_heads(fetches), catalog).select(*OBSERVATION_COLUMNS)
+    observations = observations_from_heads(source_heads(fetches), catalog, panel_partitions(fetches))
+    return observations.select(*OBSERVATION_COLUMNS)
 
 
 def observations_as_of(fetches: DataFrame, catalog: DataFrame, as_of: dt.datetime) -> DataFrame:

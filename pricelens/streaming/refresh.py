@@ -29,6 +29,7 @@ from pricelens.sources.series_feed import (
     head_summary,
     merge_observation_history,
     observations_from_heads,
+    panel_partitions,
     parse_fetch_bodies,
     status_from_summary,
 )
@@ -77,7 +78,7 @@ class SeriesRefresh:
         self.cards.append(touched.join(cards, "panel_id", "left"))
 
     def observations(self, sources: DataFrame) -> DataFrame:
-        return observations_from_heads(sources, self.catalog).select(*OBSERVATION_COLUMNS)
+        return observations_from_heads(sources, self.catalog, panel_partitions(sources)).select(*OBSERVATION_COLUMNS)
 
     def current_observations(self, spark: SparkSession) -> DataFrame:
         return self.observations(self.sources.read(spark))
