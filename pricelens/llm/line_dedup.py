@@ -1,12 +1,13 @@
 """Line de-duplication with a segment-partition edit join.
 
-A line is dropped if an equal line, or one within a few edits, stands earlier in the corpus. Two lines
-within ``max_edits`` edits agree in at least one of ``max_edits + 1`` segments, so a line is looked up by its
-segments and length, and by those of its substrings that can be a segment of a slightly shorter line. Only
-lines that share such a key with a different line are compared, by a bit-parallel edit distance that keeps
-just the diagonal band in which a small distance can lie.
-
-Lines are counted and looked up by digest. Their texts are moved once, for the lines to be compared.
+A line is dropped if an equal line, or one within a few edits, stands earlier in the corpus. Of the
+``max_edits + 1`` segments of a line, one is left whole by ``max_edits`` edits, and it moves by few characters if
+its place is counted from the nearer end of the line. So lines are looked up by these segments. Only lines that
+share such a key with a different line are compared, by a bit-parallel edit distance that keeps just the diagonal
+band in which a small distance can lie. The search for a line ends at the first earlier line that is near: in a
+large group of near copies, pairs are neither listed nor counted.
+
+Lines are counted and looked up by digest. Their texts are moved only for the lines to be compared.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pricelens.llm.stored import stored
 
 MAX_EDITS = 3
 MIN_CHARS = 20
+MARK_BITS = 1 << 27
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -34,13 +36,12 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
     classes = stored(
         places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("places"))
     )
-    pairs = near_lines(lines.select("line", "text"), max_edits, min_chars)
-    both = pairs.union(pairs.select("b", "a"))
-    firsts = classes.select("line", "first")
-    near = (
-        both.join(firsts.toDF("a", "first_a"), "a").join(firsts.toDF("b", "first_b"), "b")
-        .where("first_b < first_a").select(F.col("a").alias("line"), F.lit(True).alias("near")).distinct()
-    )
+    texts = _comparable_lines(lines.select("line", "text"), max_edits, min_chars)
+    alike = _alike_lines(texts, max_edits, min_chars).join(classes.select("line", "first"), "line")
+    later, earlier = _both_sides(stored(alike))
+    is_earlier = (F.col("key_a") == F.col("key_b")) & (F.col("first_a") < F.col("first_b"))
+    near = later.join(earlier, is_earlier & _is_near(max_edits), "left_semi")
+    near = near.select(F.col("line_b").alias("line"), F.lit(True).alias("near")).distinct()
     repeated = classes.join(near, "line", "left").where("near or places > 1")
     dropped = places.join(repeated, "line").where(
         F.coalesce("near", F.lit(False)) | (F.struct("doc_id", "number") != F.col("first"))
@@ -61,27 +62,63 @@ def without_repeated_lines(documents: DataFrame, **how) -> DataFrame:
 
 
 def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
-    """Pairs ``a``, ``b`` of different ``line`` digests whose ``text`` is within ``max_edits`` edits."""
-    long_enough = lines.where(F.length("text") >= max(min_chars, 2 * max_edits + 2))
-    keys = long_enough.select(F.xxhash64("line").alias("h"), _keys(max_edits).alias("keys")).select("h", F.explode_outer("keys").alias("key"))
+    """Pairs ``a``, ``b`` of different ``line`` digests whose ``text`` is within ``max_edits`` edits.
+
+    This lists every pair, so its size grows with the square of a group of near copies.
+    """
+    one, other = _both_sides(stored(_alike_lines(_comparable_lines(lines, max_edits, min_chars), max_edits, min_chars)))
+    same_key = (F.col("key_a") == F.col("key_b")) & (F.col("line_a") < F.col("line_b"))
+    found = one.join(other, same_key & _is_near(max_edits))
+    return found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct()
+
+
+def _comparable_lines(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``line``, ``text`` and ``bits`` of the different lines that share a lookup key with another one."""
+    long_enough = lines.where(F.length("text") >= _shortest(max_edits, min_chars)).withColumn("h", F.xxhash64("line"))
+    keys = long_enough.select("h", F.explode(_keys(max_edits, min_chars)).alias("key"))
     shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
-    # Once stored, their size is known before the join is planned: while they are few, no key is shuffled again.
-    shared = stored(shared.select("key"))
-    candidates = stored(keys.join(shared, "key", "left_semi").select("h").distinct())
-    texts = long_enough.withColumn("h", F.xxhash64("line")).join(candidates, "h", "left_semi")
+    candidates = stored(_held_by(keys, stored(shared.select("key")), "key").select("h").distinct())
+    texts = _held_by(long_enough, candidates, "h").select("line", "text").distinct()
     bits = F.struct(_bits(F.split("text", " ")).alias("words"), _bits(F.split("text", "")).alias("characters"))
-    texts = stored(texts.select("line", "text", bits.alias("bits")).distinct())
-    keyed = texts.select("line", "bits", _keys(max_edits).alias("keys")).select("line", "bits", F.posexplode_outer("keys").alias("i", "key"))
-    index = keyed.where(F.col("i") <= max_edits).select("key", F.col("line").alias("a"), F.col("bits").alias("bits_a"))
-    probes = keyed.select("key", F.col("line").alias("b"), F.col("bits").alias("bits_b"))
+    return stored(texts.withColumn("bits", bits))
+
+
+def _alike_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+    """``texts`` by lookup ``key``, as far as a different line with this key has nearly the same bits."""
+    one, other = _both_sides(texts.select("line", "bits", F.explode(_keys(max_edits, min_chars)).alias("key")))
     # An edit replaces at most one character by another, and two words by one or one by two.
     flipped = lambda of: F.bit_count(F.col(f"bits_a.{of}").bitwiseXOR(F.col(f"bits_b.{of}")))
     alike = (flipped("characters") <= 2 * max_edits) & (flipped("words") <= 3 * max_edits)
-    found = index.join(probes, "key").where((F.col("a") != F.col("b")) & alike)
-    pairs = found.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    text = texts.select("line", "text")
-    compared = pairs.join(text.toDF("a", "text_a"), "a").join(text.toDF("b", "text_b"), "b")
-    return compared.where(_differing_distance(max_edits) <= max_edits).select("a", "b")
+    met = one.join(other, (F.col("key_a") == F.col("key_b")) & (F.col("line_a") != F.col("line_b")) & alike, "left_semi")
+    return met.select(F.col("line_b").alias("line"), F.col("key_b").alias("key")).join(texts, "line")
+
+
+def _both_sides(lines: DataFrame) -> list[DataFrame]:
+    """``lines`` twice, with ``_b`` and with ``_a`` added to the column names."""
+    return [lines.select(*[F.col(c).alias(f"{c}_{side}") for c in lines.columns]) for side in "ba"]
+
+
+def _is_near(max_edits: int) -> Column:
+    """Whether ``text_a`` and ``text_b`` are within ``max_edits`` edits; most others are told apart by their bits."""
+    flipped = F.bit_count(F.col("bits_a.characters").bitwiseXOR(F.col("bits_b.characters")))
+    return F.when(flipped <= 2 * max_edits, _differing_distance(max_edits) <= max_edits).otherwise(False)
+
+
+def _held_by(rows: DataFrame, few: DataFrame, column: str) -> DataFrame:
+    """``rows`` whose ``column``, a 64-bit hash, stands in ``few``, which holds each hash once.
+
+    Tasks leave out most others before the join, by a table with a bit for each hash in ``few``. It takes 16 MB at
+    most; the fuller it is, the more rows are shuffled in vain.
+    """
+    # Positions in a bitmap count from 0, in blocks that are numbered from 1.
+    place = F.pmod(F.col(column), F.lit(MARK_BITS)) + 1
+    block, at = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = few.groupBy(block.alias("_block")).agg(F.bitmap_construct_agg(at).alias("_marks"))
+    byte = F.ascii(F.decode(F.substring("_marks", F.call_function("div", at, F.lit(8)).cast("int") + 1, F.lit(1)), "ISO-8859-1"))
+    marked = rows.withColumn("_block", block).join(F.broadcast(marks), "_block")
+    seem_held = marked.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*rows.columns)
+    # A semi-join would be planned ahead of the table, and shuffle all rows.
+    return seem_held.join(few, column)
 
 
 def _bits(items: Column) -> Column:
@@ -175,27 +212,41 @@ def _lines(documents: DataFrame) -> DataFrame:
     return split.where(F.col("text").rlike(_HAS_WORD)).withColumn("line", F.unhex(F.md5("text")))
 
 
-def _keys(max_edits: int) -> Column:
-    """Lookup keys of ``text``: its own segments first, then substrings that may be segments of a shorter line."""
+def _shortest(max_edits: int, min_chars: int) -> int:
+    """Characters that a line needs to be compared with others."""
+    return max(min_chars, 2 * max_edits + 2)
+
+
+def _keys(max_edits: int, min_chars: int) -> Column:
+    """Lookup keys of ``text``: two texts within ``max_edits`` edits share at least one.
+
+    Lengths are rounded down to three binary digits, and a text is cut as its own rounded length asks, and as that
+    of any text shorter by up to ``max_edits`` does. Then some segment ``i`` is whole, with at most ``i`` edits
+    before it and ``max_edits - i`` after it. Counted from the nearer end, it moves by the lesser of the two at
+    most. A window that is shorter than the segment by this number, taken at each place within the segment, meets
+    its like in the other text whichever way the segment moved.
+    """
     segments = max_edits + 1
-    own = [(0, i, 0) for i in range(segments)]
-    # A segment moves by no more than the edits left of it, nor than those that the rest can undo.
-    moved = [
-        (shorter, i, shift)
-        for shorter in range(segments)
-        for i in range(segments)
-        for shift in range(max(-i, shorter - (max_edits - i)), min(i, shorter + (max_edits - i)) + 1)
-        if shorter or shift
-    ]
     places = F.array(*[
-        F.struct(F.lit(shorter).alias("shorter"), F.lit(i).alias("i"), F.lit(shift).alias("shift"))
-        for shorter, i, shift in own + moved
+        F.struct(F.lit(i).alias("i"), F.lit(min(i, max_edits - i)).alias("moves"), F.lit(at).alias("at"))
+        for i in range(segments)
+        for at in range(min(i, max_edits - i) + 1)
     ])
 
-    def key(line_length: Column, place: Column) -> Column:
-        length = line_length - place["shorter"]
-        begin, end = (F.call_function("div", length * i, F.lit(segments)).cast("int") for i in (place["i"], place["i"] + 1))
-        return F.xxhash64(length, place["i"], F.substring("text", begin + place["shift"] + 1, end - begin))
+    def rounded(length: Column) -> Column:
+        unit = F.call_function("shiftleft", F.lit(1), F.greatest(F.length(F.bin(length)) - 3, F.lit(0)))
+        return length - length % unit
+
+    def key(length: Column, cut: Column, place: Column) -> Column:
+        size = F.call_function("div", cut, F.lit(segments)).cast("int")
+        begin = F.when(place["i"] * 2 <= max_edits, place["i"] * size).otherwise(length - (segments - place["i"]) * size)
+        window = F.substring("text", begin + place["at"] + 1, size - place["moves"])
+        return F.xxhash64(cut, place["i"], window)
+
+    def keys(length: Column) -> Column:
+        shorter = [rounded(F.greatest(length - edits, F.lit(_shortest(max_edits, min_chars)))) for edits in range(segments)]
+        cuts = F.array_distinct(F.array(*shorter))
+        return F.flatten(F.transform(cuts, lambda cut: F.transform(places, lambda place: key(length, cut, place))))
 
     # As one expression over a constant array, the compiled code stays small enough for the JVM to optimise.
-    return _let(F.length("text"), lambda length: F.transform(places, lambda place: key(length, place)))
+    return _let(F.length("text"), keys)

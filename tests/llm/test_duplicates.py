@@ -108,3 +108,31 @@ def test_lines_that_differ_in_a_date_repeat_each_other(spark):
     rows = [(i, start + day) for i, day in enumerate(["12 March 2021", "27 March 2021", "27 March 2130", "5 October 1999"])]
     found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: r.dropped for r in found.collect()} == {1: [0], 2: [0]}
+
+
+def test_lines_with_an_earlier_near_line_are_dropped(spark):
+    """Near copies of a few lines, of all lengths and in chance order, against comparison with every earlier line."""
+    chance = random.Random(11)
+    lines = []
+    for length in range(20, 68, 2):
+        line = [chance.choice("abcdefé ") for _ in range(length)]
+        for _ in range(8):
+            lines.append("x" + "".join(line) + "x")
+            for _ in range(chance.randint(1, 3)):
+                at = chance.randrange(len(line))
+                line[at : at + chance.randint(0, 1)] = chance.choice(["", "a", "b", "é"])
+    chance.shuffle(lines)
+    table = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").cache()
+    pairs = table.toDF("a", "x").crossJoin(table.toDF("b", "y")).where("a < b and levenshtein(x, y) <= 3")
+    found = repeated_lines(table)
+    assert {r.doc_id for r in found.collect()} == {r.b for r in pairs.select("b").distinct().collect()}
+
+
+def test_near_copies_are_not_listed_in_pairs(spark):
+    """The search for an earlier near line gives a line once, however many near copies it has."""
+    rows = [(i, f"This made-up notice was read {i:03} times today") for i in range(300)]
+    found = repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.count() == 299
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    compared = [line for line in plan.splitlines() if "Join" in line and "text_a" in line]
+    assert compared and all("Join LeftSemi" in line for line in compared)
