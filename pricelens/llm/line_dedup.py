@@ -37,7 +37,7 @@ def repeated_lines(documents: DataFrame, max_edits: int = MAX_EDITS, min_chars:
         places.groupBy("line").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("places"))
     )
     texts = _comparable_lines(lines.select("line", "text"), max_edits, min_chars)
-    alike = _alike_lines(texts, max_edits, min_chars).join(classes.select("line", "first"), "line")
+    alike = _alike_lines(texts, max_edits).join(classes.select("line", "first"), "line")
     later, earlier = _both_sides(stored(alike))
     is_earlier = (F.col("key_a") == F.col("key_b")) & (F.col("first_a") < F.col("first_b"))
     near = later.join(earlier, is_earlier & _is_near(max_edits), "left_semi")
@@ -66,26 +66,26 @@ def near_lines(lines: DataFrame, max_edits: int = MAX_EDITS, min_chars: int = MI
 
     This lists every pair, so its size grows with the square of a group of near copies.
     """
-    one, other = _both_sides(stored(_alike_lines(_comparable_lines(lines, max_edits, min_chars), max_edits, min_chars)))
+    one, other = _both_sides(stored(_alike_lines(_comparable_lines(lines, max_edits, min_chars), max_edits)))
     same_key = (F.col("key_a") == F.col("key_b")) & (F.col("line_a") < F.col("line_b"))
     found = one.join(other, same_key & _is_near(max_edits))
     return found.select(F.col("line_a").alias("a"), F.col("line_b").alias("b")).distinct()
 
 
 def _comparable_lines(lines: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
-    """``line``, ``text`` and ``bits`` of the different lines that share a lookup key with another one."""
+    """``line``, ``text``, ``bits`` and ``keys`` of the different lines that share a lookup key with another one."""
     long_enough = lines.where(F.length("text") >= _shortest(max_edits, min_chars)).withColumn("h", F.xxhash64("line"))
     keys = long_enough.select("h", F.explode(_keys(max_edits, min_chars)).alias("key"))
     shared = keys.groupBy("key").agg(F.min("h").alias("low"), F.max("h").alias("high")).where("low <> high")
     candidates = stored(_held_by(keys, stored(shared.select("key")), "key").select("h").distinct())
     texts = _held_by(long_enough, candidates, "h").select("line", "text").distinct()
     bits = F.struct(_bits(F.split("text", " ")).alias("words"), _bits(F.split("text", "")).alias("characters"))
-    return stored(texts.withColumn("bits", bits))
+    return stored(texts.select("*", bits.alias("bits"), F.array_distinct(_keys(max_edits, min_chars)).alias("keys")))
 
 
-def _alike_lines(texts: DataFrame, max_edits: int, min_chars: int) -> DataFrame:
+def _alike_lines(texts: DataFrame, max_edits: int) -> DataFrame:
     """``texts`` by lookup ``key``, as far as a different line with this key has nearly the same bits."""
-    one, other = _both_sides(texts.select("line", "bits", F.explode(_keys(max_edits, min_chars)).alias("key")))
+    one, other = _both_sides(texts.select("line", "bits", F.explode("keys").alias("key")))
     # An edit replaces at most one character by another, and two words by one or one by two.
     flipped = lambda of: F.bit_count(F.col(f"bits_a.{of}").bitwiseXOR(F.col(f"bits_b.{of}")))
     alike = (flipped("characters") <= 2 * max_edits) & (flipped("words") <= 3 * max_edits)
@@ -99,9 +99,10 @@ def _both_sides(lines: DataFrame) -> list[DataFrame]:
 
 
 def _is_near(max_edits: int) -> Column:
-    """Whether ``text_a`` and ``text_b`` are within ``max_edits`` edits; most others are told apart by their bits."""
+    """Whether ``text_a`` and ``text_b`` are within ``max_edits`` edits, asked once, at the least key that they share."""
     flipped = F.bit_count(F.col("bits_a.characters").bitwiseXOR(F.col("bits_b.characters")))
-    return F.when(flipped <= 2 * max_edits, _differing_distance(max_edits) <= max_edits).otherwise(False)
+    least = F.array_min(F.array_intersect("keys_a", "keys_b")) == F.col("key_a")
+    return F.when((flipped <= 2 * max_edits) & least, _differing_distance(max_edits) <= max_edits).otherwise(False)
 
 
 def _held_by(rows: DataFrame, few: DataFrame, column: str) -> DataFrame:
